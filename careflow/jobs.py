@@ -13,7 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.plans import cleaning, los, occupancy, quality, star
+from careflow.plans import cleaning, exports, feeds, los, no_show, occupancy, quality, star
+from careflow.sources import manifest as manifest_source
 from careflow.session import dataset_root, prepare
 from careflow.sources.extracts import read_extract
 from careflow.sources.tables import read_table, table_exists, write_report, write_table
@@ -354,3 +355,274 @@ def field_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     root = dataset_root(spark, data_dir)
     write_report({"field_mapping": mapping}, f"{root}/reports", "quality")
     return read_table(spark, f"{root}/reports/quality/field_mapping")
+
+
+# ----------------------------------------------------------------- no-show
+
+
+def _model_frame(spark, data_dir):
+    return no_show.model_frame(_clean_appt(spark, data_dir))
+
+
+def no_show_cohort_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort no-show rates, written to the no-show report."""
+    rates = no_show.cohort_rates(_clean_appt(spark, data_dir))
+    root = dataset_root(spark, data_dir)
+    write_report({"cohort_rates": rates}, f"{root}/reports", "no_show")
+    return read_table(spark, f"{root}/reports/no_show/cohort_rates")
+
+
+def waiting_days_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return no_show.waiting_days_histogram(_clean_appt(spark, data_dir))
+
+
+def no_show_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model rows; the per-reason counts of dropped rows go to the no-show report."""
+    frame = _model_frame(spark, data_dir)
+    root = dataset_root(spark, data_dir)
+    write_report({"model_rows_dropped": frame.dropped}, f"{root}/reports", "no_show")
+    return frame.rows
+
+
+def no_show_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return no_show.train_test_split(_model_frame(spark, data_dir))
+
+
+def no_show_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return no_show.design_matrix_long(_model_frame(spark, data_dir))
+
+
+def no_show_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients, odds ratios and Wald intervals, written to the no-show report."""
+    table = no_show.coefficient_table(_model_frame(spark, data_dir))
+    root = dataset_root(spark, data_dir)
+    write_report({"coefficients": table}, f"{root}/reports", "no_show")
+    return read_table(spark, f"{root}/reports/no_show/coefficients")
+
+
+def _scored(spark, data_dir) -> DataFrame:
+    """Scores of every model row. The model rows and the split are stored first,
+    so the iterative fit reads a table instead of recomputing the cleaning."""
+    root = dataset_root(spark, data_dir)
+    frame = _model_frame(spark, data_dir)
+    write_table(frame.rows, f"{root}/model/no_show_rows")
+    frame.rows = read_table(spark, f"{root}/model/no_show_rows")
+    write_table(no_show.train_test_split(frame), f"{root}/model/no_show_split")
+    split = read_table(spark, f"{root}/model/no_show_split")
+    write_table(no_show.score_rows(frame, split), f"{root}/model/no_show_scores")
+    return read_table(spark, f"{root}/model/no_show_scores")
+
+
+def no_show_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scored(spark, data_dir)
+
+
+def no_show_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics on the test split and on all rows, written to the no-show report."""
+    metrics = no_show.evaluation(_scored(spark, data_dir))
+    root = dataset_root(spark, data_dir)
+    write_report({"evaluation": metrics}, f"{root}/reports", "no_show")
+    return read_table(spark, f"{root}/reports/no_show/evaluation")
+
+
+def no_show_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return no_show.roc_curve(_scored(spark, data_dir))
+
+
+# --------------------------------------------------------------------- feeds
+
+
+def feed_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.feed_csv_parse(_raw(spark, data_dir, "feed_lines"))
+
+
+def feed_admissions_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.conform_feed(_raw(spark, data_dir, "feed_lines"))
+
+
+def feed_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file validation; files with width errors are written to a quarantine list."""
+    profile = feeds.file_profile(_raw(spark, data_dir, "feed_lines"))
+    root = dataset_root(spark, data_dir)
+    write_table(profile, f"{root}/feeds/file_profile")
+    stored = read_table(spark, f"{root}/feeds/file_profile")
+    write_table(stored.where(F.col("width_errors") > 0), f"{root}/feeds/quarantined_files")
+    return stored
+
+
+# ---------------------------------------------------------- ingest and export
+
+
+APPOINTMENT_SCAN_ORDER = ["extracted_at", "source_file", "line_no"]
+ADMISSION_SCAN_ORDER = ["extracted_at", "sno"]
+
+
+def ingest_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw snapshots of both extracts with their scan position; rows and columns per source."""
+    root = dataset_root(spark, data_dir)
+    rows = []
+    for source, order in (("appointments", APPOINTMENT_SCAN_ORDER), ("admissions", ADMISSION_SCAN_ORDER)):
+        raw = _raw(spark, data_dir, source)
+        snapshot = exports.raw_snapshot(raw, order, f"{root}/raw/{source}")
+        rows.append((source, snapshot.count(), len(raw.columns)))
+    return spark.createDataFrame(rows, "source string, rows_raw long, columns_raw int")
+
+
+def table_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    appointments, admissions = stored_clean_tables(spark, data_dir)
+    root = dataset_root(spark, data_dir)
+    return exports.export_roundtrip(
+        {"clean_appointments": appointments, "clean_admissions": admissions}, f"{root}/processed/export"
+    )
+
+
+def seeded_sample(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
+    sample = exports.seeded_appointment_sample(_clean_appt(spark, data_dir), n, seed)
+    return sample.select("patientid", "appointmentid", "scheduledday", "appointmentday", "waitingdays", "no_show_flag")
+
+
+def cleaning_scalability_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.cleaning_benchmark(spark, _raw(spark, data_dir, "appointments"))
+
+
+def artifact_manifest(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """SHA-256 manifest of the report files, written to the provenance report.
+
+    Without a ``run_id`` the id is derived from the files themselves, so a rerun
+    over the same files records the same id.
+    """
+    files = _raw(spark, data_dir, "report_files")
+    run_id = run_id or manifest_source.content_run_id(files)
+    table = manifest_source.manifest(files, run_id)
+    root = dataset_root(spark, data_dir)
+    write_report({"manifest": table}, f"{root}/reports", "provenance")
+    return read_table(spark, f"{root}/reports/provenance/manifest")
+
+
+# ------------------------------------------------------------- report bundles
+
+
+def report_bundles(spark: SparkSession, data_dir: str) -> dict[str, dict[str, DataFrame]]:
+    """The five report groups as named bundles of lazily built tables."""
+    appt, adm = stored_clean_tables(spark, data_dir, refresh=False)
+    raw_appt, raw_adm = _raw(spark, data_dir, "appointments"), _raw(spark, data_dir, "admissions")
+    audit = quality.quality_audit(raw_appt, appt, raw_adm, adm)
+    tables = {"appointments": appt, "admissions": adm}
+    frame = no_show.model_frame(appt)
+    conformed = cleaning.conform_admissions(adm)
+    valid = cleaning.valid_stays(conformed)
+    series = occupancy.occupancy_series(conformed)
+    star_root = f"{dataset_root(spark, data_dir)}/star"
+    stored_star = {n: read_table(spark, f"{star_root}/{n}") for n in star.STAR_TABLES} if all(
+        table_exists(spark, f"{star_root}/{n}") for n in star.STAR_TABLES
+    ) else star.build_star(appt, adm)
+    return {
+        "quality": {
+            "quality_audit": audit,
+            "missingness_matrix": quality.missingness_matrix(audit),
+            "column_missingness": quality.top_missing_columns(tables),
+            "field_mapping": quality.field_mapping(_raw(spark, data_dir, "field_catalog"), tables),
+        },
+        "no_show": {
+            "cohort_rates": no_show.cohort_rates(appt),
+            "waiting_days_histogram": no_show.waiting_days_histogram(appt),
+            "model_rows_dropped": frame.dropped,
+            "coefficients": no_show.coefficient_table(frame),
+        },
+        "star": {
+            "schema_catalog": star.schema_catalog(stored_star),
+            "orphan_keys": star.orphan_keys(stored_star),
+            "raw_star_agreement": star.raw_star_agreement(
+                adm, stored_star["FactDailyCensus"], stored_star["FactAdmissions"]
+            ),
+        },
+        "los": {
+            "summary": los.summary_by_groupings(valid),
+            "percentile_cap": los.percentile_cap(valid),
+            "density": los.capped_density(valid, los.cap_value(valid)),
+        },
+        "forecast": {
+            "actual_vs_forecast": occupancy.occupancy_forecast(series),
+            "backtest": occupancy.occupancy_backtest(series),
+        },
+    }
+
+
+def report_bundle_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every report group as a folder of tables; one row per sheet with its rows."""
+    root = f"{dataset_root(spark, data_dir)}/reports"
+    written = []
+    for report, bundle in report_bundles(spark, data_dir).items():
+        written += write_report(bundle, root, report)
+    return spark.createDataFrame(written, "report string, sheet string, rows long")
+
+
+def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, clean, build the star, write the five report groups, then the manifest."""
+    steps = []
+    for row in ingest_raw_extracts(spark, data_dir).collect():
+        steps.append(("ingest", row["source"], row["rows_raw"]))
+    appointments, admissions = stored_clean_tables(spark, data_dir, refresh=True)
+    steps += [("clean", "clean_appointments", appointments.count()), ("clean", "clean_admissions", admissions.count())]
+    for name, frame in build_and_store_star(spark, data_dir, refresh_clean=False).items():
+        steps.append(("star", name, frame.count()))
+    for row in report_bundle_export(spark, data_dir).collect():
+        steps.append((f"report:{row['report']}", row["sheet"], row["rows"]))
+    steps.append(("provenance", "manifest", artifact_manifest(spark, data_dir).count()))
+    return spark.createDataFrame(steps, "step string, output string, rows long")
+
+
+# -------------------------------------------------------- incremental jobs
+
+
+def _stream_paths(spark, data_dir, name):
+    root = f"{dataset_root(spark, data_dir)}/streams/{name}"
+    return f"{root}/sink", f"{root}/checkpoint"
+
+
+def streaming_appointment_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the appointment extract through the first-row-per-key cleaner; return the sink."""
+    from careflow.streaming.appointments import clean_appointments_continuously
+
+    prepare(spark)
+    sink, checkpoint = _stream_paths(spark, data_dir, "appointment_clean")
+    out = clean_appointments_continuously(spark, data_dir, sink, checkpoint, glob="appointments.parquet")
+    return out.select(
+        "patientid", "appointmentid", "scheduledday", "appointmentday", "waitingdays", "no_show_flag",
+        "neighbourhood", "extracted_at",
+    )
+
+
+def streaming_no_show_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    from careflow.streaming.appointments import no_show_counts_continuously
+
+    prepare(spark)
+    table, checkpoint = _stream_paths(spark, data_dir, "no_show_by_neighbourhood")
+    return no_show_counts_continuously(spark, data_dir, table, checkpoint, glob="appointments.parquet")
+
+
+def streaming_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    from careflow.streaming.census import daily_census_continuously
+
+    prepare(spark)
+    table, checkpoint = _stream_paths(spark, data_dir, "daily_census")
+    return daily_census_continuously(spark, data_dir, table, checkpoint, glob="admissions.parquet")
+
+
+def incremental_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from careflow.streaming.feeds import ingest_feeds_continuously
+
+    prepare(spark)
+    table, checkpoint = _stream_paths(spark, data_dir, "feed_ingest")
+    return ingest_feeds_continuously(spark, data_dir, table, checkpoint, glob="feed_lines.parquet")
+
+
+def appointment_merge_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every extract file into the keyed clean-appointments target; return the target."""
+    from careflow.plans.merge import merge_extracts
+
+    raw = _raw(spark, data_dir, "appointments")
+    target = merge_extracts(spark, raw, f"{dataset_root(spark, data_dir)}/merged/clean_appointments")
+    return target.select(
+        "patientid", "appointmentid", "source_file", "line_no", "no_show_flag", "sms_received", "waitingdays"
+    )

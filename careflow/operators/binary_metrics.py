@@ -54,10 +54,8 @@ def roc_points(df: DataFrame, label: str, score: str) -> DataFrame:
     return cum.select(F.col("score").alias("threshold"), fpr.cast("double").alias("fpr"), tpr.cast("double").alias("tpr"))
 
 
-def exact_auc(df: DataFrame, label: str, score: str, by: str | None = None) -> DataFrame:
-    """Exact area under the ROC curve (ties count half); one row, or one per ``by`` value."""
-    if by is not None:
-        raise NotImplementedError("grouped AUC: call once per scope")
+def exact_auc(df: DataFrame, label: str, score: str) -> DataFrame:
+    """Exact area under the ROC curve (ties count half), as one row."""
     counts = score_counts(df, label, score)
     cum = prefix_before(counts, "score", ["neg"])
     return cum.agg(
