@@ -15,12 +15,13 @@ PERIODS = ("month", "quarter", "year")
 def iso_timestamp(col: Column) -> Column:
     """ISO date-time text (``T`` or space separator, optional ``Z``) as a UTC timestamp.
 
-    The zone is written into the text before parsing, so the result is the same
-    instant whatever the session time zone. Impossible dates and other text give null.
+    The text is first checked against the accepted shape, then given an explicit
+    ``Z`` and cast: the cast's built-in ISO parser is much faster than a
+    pattern-based formatter, and the explicit zone makes the instant the same
+    whatever the session time zone. Impossible dates and other text give null.
     """
-    wall = F.regexp_replace(F.regexp_replace(col, "Z$", ""), "T", " ")
-    parsed = F.try_to_timestamp(F.concat(wall, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"))
-    return F.when(col.rlike(ISO_TIMESTAMP_PATTERN), parsed)
+    zoned = F.concat(F.regexp_replace(col, "Z$", ""), F.lit("Z"))
+    return F.when(col.rlike(ISO_TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
 
 
 def day_first_date(col: Column) -> Column:

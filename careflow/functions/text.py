@@ -31,6 +31,8 @@ MISSING_TOKENS = (
 )
 
 _NON_ALNUM = re.compile(r"[^0-9a-z]+")
+# Characters trimmed as whitespace: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
 # Optional sign, digits, optional fraction.
 PLAIN_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
@@ -41,8 +43,11 @@ def normalize_name(name: str) -> str:
 
 
 def strip_whitespace(col: Column) -> Column:
-    """Remove leading and trailing whitespace, tabs and line breaks included."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """Remove leading and trailing whitespace, tabs and line breaks included.
+
+    A character-set ``trim`` rather than a regular expression: same result, cheaper.
+    """
+    return F.trim(col, F.lit(WHITESPACE))
 
 
 def plain_number(col: Column) -> Column:

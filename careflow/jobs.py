@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from careflow.plans import cleaning, exports, feeds, los, no_show, occupancy, quality, star
 from careflow.sources import manifest as manifest_source
 from careflow.session import dataset_root, prepare
+
 from careflow.sources.extracts import read_extract
 from careflow.sources.tables import read_table, table_exists, write_report, write_table
 

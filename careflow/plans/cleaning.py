@@ -121,16 +121,19 @@ def appointment_order(df: DataFrame) -> list[Column]:
 def clean_appointments(raw: DataFrame) -> CleanResult:
     """Clean appointments: one row per ``(patientid, appointmentid)``, first by delivery order.
 
-    Later re-sent copies of a key lose to the first delivered one. When neither
-    key column exists, full-row duplicates are dropped instead.
+    Later re-sent copies of a key lose to the first delivered one. The key and
+    the delivery order are raw columns, so the deduplication runs first, on the
+    delivered text, and the value rules then parse only the surviving rows, in
+    the partitions produced by the deduplication's shuffle. When neither key
+    column exists, full-row duplicates are dropped (after parsing) instead.
     """
-    values = appointment_values(raw)
-    keys = [k for k in APPOINTMENT_KEYS if k in values.columns]
+    delivered = standardize_columns(raw)
+    keys = [k for k in APPOINTMENT_KEYS if k in delivered.columns]
     if keys:
-        table = first_by_key(values, keys, appointment_order(values))
+        table = appointment_values(first_by_key(delivered, keys, appointment_order(delivered)))
     else:
-        table = drop_repeated_rows(values)
-    return CleanResult(table=table, input_rows=values)
+        table = drop_repeated_rows(appointment_values(delivered))
+    return CleanResult(table=table, input_rows=delivered)
 
 
 # ------------------------------------------------------------------ admissions
@@ -170,10 +173,23 @@ def admission_values(raw: DataFrame) -> DataFrame:
     )
 
 
+ADMISSION_PARSED = ("d_o_a", "d_o_d", "age", "gender")
+
+
 def clean_admissions(raw: DataFrame) -> CleanResult:
-    """Clean admissions: value rules, then rows equal in every column kept once."""
-    values = admission_values(raw)
-    return CleanResult(table=drop_repeated_rows(values), input_rows=values)
+    """Clean admissions: value rules, then rows equal in every column kept once.
+
+    Rows equal after cleaning are also equal in every column the cleaning
+    passes through unchanged, so the rows are hash-partitioned on those columns
+    first. The value rules then run after that shuffle, in parallel, and the
+    deduplication needs no second shuffle: Spark accepts the partitioning on a
+    subset of the compared columns as already clustered.
+    """
+    delivered = resolve_aliases(standardize_columns(raw), ADMISSION_ALIASES)
+    unchanged = [c for c in delivered.columns if c not in ADMISSION_PARSED]
+    spread = delivered.repartition(*unchanged) if unchanged else delivered
+    values = admission_values(spread)
+    return CleanResult(table=drop_repeated_rows(values), input_rows=delivered)
 
 
 CONFORMED_ADMISSION_COLUMNS = (

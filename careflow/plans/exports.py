@@ -44,9 +44,8 @@ def seeded_appointment_sample(clean: DataFrame, n: int = 5000, seed: int = 42) -
 
 
 def core_cleaning(raw: DataFrame) -> DataFrame:
-    """The benchmarked steps: timestamp parsing, waiting days and the first-row-per-key dedup."""
-    values = appointment_values(raw)
-    return first_by_key(values, list(APPOINTMENT_KEYS), list(APPOINTMENT_ORDER))
+    """The benchmarked steps: the first-row-per-key dedup, timestamp parsing and waiting days."""
+    return appointment_values(first_by_key(raw, list(APPOINTMENT_KEYS), list(APPOINTMENT_ORDER)))
 
 
 def cleaning_benchmark(

@@ -3,7 +3,9 @@
 Cells are split with one regular expression per line, in the JVM. A cell is
 either a double-quoted run (commas allowed, ``""`` standing for one quote) or
 anything up to the next comma. Prefixing each line with a comma makes every
-cell match start at its separator, so empty cells are never skipped.
+cell match start at its separator, so empty cells are never skipped. The
+quantifiers are possessive: a run of text is consumed in one step, so a quoted
+cell of many thousands of characters does not deepen the regex engine's stack.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from careflow.functions.text import MISSING_TOKENS
 
-CELL_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+CELL_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def split_cells(line: Column) -> Column:

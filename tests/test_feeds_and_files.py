@@ -28,6 +28,13 @@ def test_quoted_cells_and_missing_tokens(spark):
     assert {k[0] for k in cells} == {2, 3, 5}
 
 
+def test_very_long_quoted_cell(spark):
+    remark = "word, " * 8000 + '""quoted""'
+    df = lines(spark, "long.csv", ["MRD No,REMARKS", f'5,"{remark}"'])
+    cells = {r["column_name"]: r["value"] for r in feeds.feed_csv_parse(df).collect()}
+    assert cells["remarks"] == remark.replace('""', '"') and cells["mrd_no"] == "5"
+
+
 def test_conform_picks_first_alias_per_file(spark):
     a = lines(spark, "a.csv", ["sno,mrd_no,date_of_admission,date_of_discharge,age,gender,duration,disposition", "1,9,1/1/2020,3/1/2020,40, m ,,EXPIRY"])
     b = lines(spark, "b.csv", ["MRD No, DOA, DOD, Age, Gender, Outcome", "10,2020-01-05,6/1/2020,x,F,lama"])
