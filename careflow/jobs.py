@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from careflow.plans import cleaning, exports, feeds, los, no_show, occupancy, quality, star
 from careflow.sources import manifest as manifest_source
-from careflow.session import dataset_root, prepare
+from careflow.session import checkpoint_dir, dataset_root, prepare
 
 from careflow.sources.extracts import read_extract
 from careflow.sources.tables import read_table, table_exists, write_report, write_table
@@ -36,6 +36,14 @@ def _clean_adm(spark, data_dir) -> DataFrame:
     return cleaning.clean_admissions(_raw(spark, data_dir, "admissions")).table
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the cluster's checkpoint folder, for jobs that read it
+    several times: every branch then scans the stored rows instead of repeating
+    the deduplication shuffle, and the lineage is cut."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _conformed(spark, data_dir) -> DataFrame:
     return cleaning.conform_admissions(_clean_adm(spark, data_dir))
 
@@ -137,6 +145,11 @@ def occupancy_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.occupancy_moving_average(occupancy_series(spark, data_dir))
 
 
+def _series(spark, data_dir, by_type: bool = False) -> DataFrame:
+    """The daily series (one row per day and type), stored once for jobs that read it repeatedly."""
+    return _materialized(occupancy.occupancy_series(_conformed(spark, data_dir), by_type=by_type))
+
+
 def _forecast_report(spark, data_dir, sheet: str, frame: DataFrame) -> DataFrame:
     root = dataset_root(spark, data_dir)
     write_report({sheet: frame}, f"{root}/reports", "forecast")
@@ -144,21 +157,21 @@ def _forecast_report(spark, data_dir, sheet: str, frame: DataFrame) -> DataFrame
 
 
 def occupancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    frame = occupancy.occupancy_forecast(occupancy_series(spark, data_dir))
+    frame = occupancy.occupancy_forecast(_series(spark, data_dir))
     return _forecast_report(spark, data_dir, "actual_vs_forecast", frame)
 
 
 def occupancy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    frame = occupancy.occupancy_backtest(occupancy_series(spark, data_dir))
+    frame = occupancy.occupancy_backtest(_series(spark, data_dir))
     return _forecast_report(spark, data_dir, "backtest", frame)
 
 
 def occupancy_forecast_by_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return occupancy.occupancy_forecast(occupancy_by_admission_type(spark, data_dir), keys=["admission_type"])
+    return occupancy.occupancy_forecast(_series(spark, data_dir, by_type=True), keys=["admission_type"])
 
 
 def occupancy_backtest_by_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return occupancy.occupancy_backtest(occupancy_by_admission_type(spark, data_dir), keys=["admission_type"])
+    return occupancy.occupancy_backtest(_series(spark, data_dir, by_type=True), keys=["admission_type"])
 
 
 # ------------------------------------------------------------ length of stay
@@ -183,7 +196,7 @@ def los_percentile_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def los_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = _valid(spark, data_dir)
+    valid = _materialized(_valid(spark, data_dir))
     return los.capped_density(valid, los.cap_value(valid))
 
 
@@ -195,7 +208,8 @@ def approx_los_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _star(spark, data_dir) -> dict[str, DataFrame]:
-    return star.build_star(_clean_appt(spark, data_dir), _clean_adm(spark, data_dir))
+    appt, adm = _materialized(_clean_appt(spark, data_dir)), _materialized(_clean_adm(spark, data_dir))
+    return star.build_star(appt, adm)
 
 
 def dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +229,7 @@ def dim_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
-    appt = _clean_appt(spark, data_dir)
+    appt = _materialized(_clean_appt(spark, data_dir))
     return star.fact_appointments(appt, star.dim_department(appt))
 
 
@@ -277,7 +291,7 @@ def raw_star_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_bed_occupancy(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:
-    appt, adm = _clean_appt(spark, data_dir), _clean_adm(spark, data_dir)
+    appt, adm = _clean_appt(spark, data_dir), _materialized(_clean_adm(spark, data_dir))
     return star.kpi_bed_occupancy(star.fact_daily_census(adm), star.dim_date_dense(appt, adm), period)
 
 
@@ -296,13 +310,13 @@ def kpi_discharge_volume(spark: SparkSession, data_dir: str, period: str = "mont
 
 
 def kpi_no_show_rate(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:
-    appt = _clean_appt(spark, data_dir)
-    departments = star.dim_department(appt)
+    appt = _materialized(_clean_appt(spark, data_dir))
+    departments = _materialized(star.dim_department(appt))
     return star.kpi_no_show_rate(star.fact_appointments(appt, departments), departments, period)
 
 
 def patient_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    appt, adm = _clean_appt(spark, data_dir), _clean_adm(spark, data_dir)
+    appt, adm = _materialized(_clean_appt(spark, data_dir)), _materialized(_clean_adm(spark, data_dir))
     departments = star.dim_department(appt)
     return star.patient_activity(
         star.dim_patient(appt, adm), star.fact_appointments(appt, departments), star.fact_admissions(adm)
@@ -362,7 +376,7 @@ def field_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_frame(spark, data_dir):
-    return no_show.model_frame(_clean_appt(spark, data_dir))
+    return no_show.model_frame(_materialized(_clean_appt(spark, data_dir)))
 
 
 def no_show_cohort_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,37 +79,45 @@ def gaussian_density(
 
     The grid runs from the group minimum to its maximum; the bandwidth is the
     sample standard deviation times ``n^(-1/5)``. Density is null when
-    ``n < 2`` or the deviation is 0. Values are first reduced to distinct
-    ``(group, value, count)`` rows, so the kernel sum costs ``distinct values *
-    points`` per group instead of one term per row.
+    ``n < 2`` or the deviation is 0. The input is read once and reduced to
+    distinct ``(group, value, count)`` rows; the group statistics (the median as
+    a frequency-weighted exact percentile) and the kernel sums both come from
+    that reduced table, so the kernel costs ``distinct values * points`` per
+    group instead of one term per row.
     """
     keys = list(group_cols)
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("_v").alias("mean"),
-        F.percentile(F.col("_v"), F.lit(0.5)).alias("median"),
-        F.min("_v").alias("min"),
-        F.max("_v").alias("max"),
-        F.stddev_samp("_v").alias("_sd"),
-    ).withColumn("_h", F.col("_sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+    counted = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*keys, F.col(value).cast("double").alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    v, c = F.col("_v"), F.col("_c")
+    stats = counted.groupBy(*keys).agg(
+        F.sum(c).alias("n"),
+        (F.sum(v * c) / F.sum(c)).alias("mean"),
+        F.percentile(v, F.lit(0.5), c).alias("median"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+        F.sum(v * c).alias("_s1"),
+        F.sum(v * v * c).alias("_s2"),
+    )
+    n = F.col("n").cast("double")
+    variance = F.when(n >= 2, F.greatest((F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1), F.lit(0.0)))
+    stats = stats.withColumn("_h", F.sqrt(variance) * F.pow(n, F.lit(-0.2)))
     grid = stats.select(
         *keys, "n", "mean", "median", "min", "max", "_h",
         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index"),
     ).withColumn(
         "x", F.col("min") + F.col("point_index") * (F.col("max") - F.col("min")) / F.lit(float(points - 1))
     )
-    # Work on renamed copies so both join sides stay distinguishable.
     key_alias = {k: f"_g{i}" for i, k in enumerate(keys)}
-    distinct_vals = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).select(
-        *[F.col(k).alias(key_alias[k]) for k in keys], "_v", "_c"
-    )
+    values = counted.select(*[F.col(k).alias(key_alias[k]) for k in keys], "_v", "_c")
     usable = grid.where((F.col("n") >= 2) & (F.col("_h") > 0)).select(*keys, "point_index", "x", "n", "_h")
-    cond = [usable[k].eqNullSafe(distinct_vals[key_alias[k]]) for k in keys]
+    cond = [usable[k].eqNullSafe(values[key_alias[k]]) for k in keys]
     z = (F.col("x") - F.col("_v")) / F.col("_h")
     kernel = F.col("_c") * F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
     sums = (
-        usable.join(distinct_vals, on=cond, how="inner")
+        usable.join(values, on=cond, how="inner")
         .groupBy(*keys, "point_index")
         .agg((F.sum(kernel) / F.first(F.col("n") * F.col("_h"))).alias("density"))
         .select(*[F.col(k).alias(key_alias[k]) for k in keys], F.col("point_index").alias("_pi"), "density")

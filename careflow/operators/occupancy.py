@@ -48,13 +48,6 @@ def net_flow(flow: DataFrame) -> DataFrame:
     return flow.withColumn("net", F.col("admissions") - F.col("discharges"))
 
 
-def calendar_spine(days: DataFrame, keys: Sequence[str] = (), date_col: str = "date") -> DataFrame:
-    """Every day from the first to the last ``date_col`` per ``keys``."""
-    keys = list(keys)
-    bounds = days.groupBy(*keys).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
-    return bounds.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias(date_col))
-
-
 def running_census(
     df: DataFrame,
     start: str,
@@ -68,19 +61,19 @@ def running_census(
 
     ``end_inclusive`` counts the end day as occupied (the -1 lands the next day).
     ``clip_at_zero`` raises negative totals to 0 after summing; it does not
-    reset the sum. The running total is a window over one row per day and key,
-    so its size follows the calendar, not the number of stays.
+    reset the sum. The running total is a window over one row per event day
+    and key, so its size follows the calendar, not the number of stays. Quiet
+    days are filled from each event day up to the day before the next one
+    (``lead`` and ``sequence``), which reads the daily flow once and keeps a
+    null key as its own series.
     """
     keys = list(keys)
     flow = net_flow(daily_flow(df, start, end, keys, 1 if end_inclusive else 0))
-    # Quiet days come from the spine with a zero change. A union and a group-by
-    # (rather than a join) keeps a null key as its own series.
-    spine = calendar_spine(flow, keys).withColumn("net", F.lit(0).cast("long"))
-    daily = spine.unionByName(flow.select(*keys, "date", "net")).groupBy(*keys, "date").agg(
-        F.sum("net").alias("net")
-    )
-    window = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("net").over(window)
-    if clip_at_zero:
-        total = F.greatest(total, F.lit(0))
-    return daily.select(*keys, "date", total.cast("long").alias(value_col))
+    order = Window.partitionBy(*keys).orderBy("date")
+    total = F.sum("net").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    following = F.lead("date").over(order)
+    stepped = flow.select(*keys, "date", total.alias("_total"), following.alias("_next"))
+    last_day = F.coalesce(F.date_sub(F.col("_next"), 1), F.col("date"))
+    filled = stepped.select(*keys, F.explode(F.sequence(F.col("date"), last_day)).alias("date"), "_total")
+    value = F.greatest(F.col("_total"), F.lit(0)) if clip_at_zero else F.col("_total")
+    return filled.select(*keys, "date", value.cast("long").alias(value_col))
