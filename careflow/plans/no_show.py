@@ -216,7 +216,7 @@ def coefficient_table(frame: ModelFrame, max_iter: int = 100) -> DataFrame:
     )
 
 
-def score_rows(frame: ModelFrame, split: DataFrame, max_iter: int = 200) -> DataFrame:
+def score_rows(frame: ModelFrame, split: DataFrame, max_iter: int = 200, tol: float = 1e-7) -> DataFrame:
     """Fit on the train split and score every model row.
 
     Numerics are standardised with train statistics and each train level gets
@@ -233,7 +233,7 @@ def score_rows(frame: ModelFrame, split: DataFrame, max_iter: int = 200) -> Data
     prepared = rows.select(*ID_COLS, "split", F.col("label").cast("double").alias("label"), *cols)
     assembled = VectorAssembler(inputCols=[f"_x{i}" for i in range(n)], outputCol="features").transform(prepared)
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.0, standardization=False, tol=1e-7
+        featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.0, standardization=False, tol=tol
     )
     model = lr.fit(assembled.where(F.col("split") == "train"))
     scored = model.transform(assembled).select(

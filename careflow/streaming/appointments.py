@@ -27,19 +27,29 @@ OUTPUT_SCHEMA = ", ".join(f"{n} {t}" for n, t in STREAM_COLUMNS)
 STATE_SCHEMA = "seen boolean"
 
 
+OUTPUT_COLUMNS = [n for n, _ in STREAM_COLUMNS]
+ORDER = list(APPOINTMENT_ORDER)
+
+
 def _first_once(key, batches, state):
     """Emit the first row (by delivery order) of a key the first time it is seen, never again."""
     if state.exists:
         for _ in batches:
             pass
         return
-    frames = [b for b in batches if len(b)]
-    if not frames:
+    best = None
+    for batch in batches:
+        if len(batch) == 0:
+            continue
+        if best is None and len(batch) == 1:
+            best = batch
+            continue
+        pool = batch if best is None else pd.concat([best, batch], ignore_index=True)
+        best = pool.sort_values(ORDER, kind="mergesort").head(1)
+    if best is None:
         return
-    rows = pd.concat(frames, ignore_index=True)
-    first = rows.sort_values(list(APPOINTMENT_ORDER), kind="mergesort").head(1)
     state.update((True,))
-    yield first[[n for n, _ in STREAM_COLUMNS]]
+    yield best[OUTPUT_COLUMNS]
 
 
 def first_rows_stream(stream: DataFrame) -> DataFrame:

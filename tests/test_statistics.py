@@ -121,3 +121,20 @@ def test_stratified_split_quotas(spark):
     assert ones in (math.floor(seats * n1 / n), math.floor(seats * n1 / n) + 1)
     again = stratified_split(df.repartition(5), "label", ["id"]).where("split = 'test'")
     assert sorted(r.id for r in again.collect()) == sorted(r.id for r in test.collect())
+
+
+def test_auc_many_distinct_scores_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    labels = rng.integers(0, 2, 30000)
+    scores = rng.random(30000) * 0.7 + labels * 0.15
+    df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(labels, scores)], "label int, score double")
+    order = np.argsort(scores, kind="mergesort")
+    ranks = np.empty(len(scores))
+    ranks[order] = np.arange(1, len(scores) + 1)
+    n_pos, n_neg = labels.sum(), len(labels) - labels.sum()
+    expected = (ranks[labels == 1].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
+    assert exact_auc(df.repartition(6), "label", "score").first()["auc"] == pytest.approx(expected, abs=1e-12)
+    pts = sorted(((r["fpr"], r["tpr"]) for r in roc_points(df, "label", "score").collect()))
+    pts = [(0.0, 0.0)] + pts
+    area = sum((x1 - x0) * (y0 + y1) / 2 for (x0, y0), (x1, y1) in zip(pts, pts[1:]))
+    assert area == pytest.approx(expected, abs=1e-9)
