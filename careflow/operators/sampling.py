@@ -65,10 +65,11 @@ def select_smallest(
 def seeded_sample(df: DataFrame, n: int, id_cols: Sequence[str], seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows of ``df``, chosen by seeded hash.
 
-    Small samples use Spark's top-k (``orderBy().limit()``, merged from
-    per-partition top-k lists); large ones use the bucketed selection.
+    Small samples use Spark's top-k (``orderBy().limit()``), whose final merge
+    sees ``n`` rows per input partition; larger ones use the bucketed selection,
+    which never gathers rows in one task.
     """
-    if n <= 100_000:
+    if n <= 10_000:
         return df.orderBy(seeded_hash(id_cols, seed), *id_cols).limit(n)
     return select_smallest(df, id_cols, seed, n).where("_selected").drop("_selected")
 
