@@ -590,8 +590,13 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------- incremental jobs
 
 
+# Bumped whenever a stream's state or sink layout changes, so a new layout never
+# resumes from an incompatible checkpoint.
+STREAM_LAYOUT_VERSION = 1
+
+
 def _stream_paths(spark, data_dir, name):
-    root = f"{dataset_root(spark, data_dir)}/streams/{name}"
+    root = f"{dataset_root(spark, data_dir)}/streams/{name}-v{STREAM_LAYOUT_VERSION}"
     return f"{root}/sink", f"{root}/checkpoint"
 
 

@@ -46,11 +46,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for tables and reports written by the jobs."""
+    """Root folder for tables and reports written by the jobs.
+
+    The configured ``spark.checkpoint.dir`` itself is used rather than the
+    per-context subfolder Spark creates inside it, so a restarted application
+    finds its stored tables and stream checkpoints again.
+    """
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/careflow"
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return base.rstrip("/") + "/careflow"
 
 
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
