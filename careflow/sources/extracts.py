@@ -53,6 +53,8 @@ def read_csv_extract(spark: SparkSession, path: str, missing_tokens=MISSING_TOKE
         .option("escape", '"')
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     df = standardize_columns(raw)
