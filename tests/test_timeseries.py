@@ -89,7 +89,7 @@ def test_short_series_forecast_uses_tail_mean(spark):
     assert [r["Forecast"] for r in out if r["Forecast"] is not None] == [3.0, 3.0]
 
 
-def test_backtest_reference_case(spark):
+def test_backtest_worked_case(spark):
     out = rolling_backtest(series(spark, range(1, 78)), "occupied_beds").orderBy("fold_origin").collect()
     assert [r["fold_origin"] for r in out] == [D(2020, 1, 21), D(2020, 2, 4), D(2020, 2, 18), D(2020, 3, 3)]
     assert all(r["horizon_days"] == 14 and r["MAE"] == 10.5 and r["RMSE"] == 11.247 for r in out)
