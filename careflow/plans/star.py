@@ -238,18 +238,29 @@ def kpi_admission_volume(admissions_fact: DataFrame, period: str = "month") -> D
 def kpi_average_los(
     admissions_fact: DataFrame, patients: DataFrame | None = None, period: str = "month", by_gender: bool = False
 ) -> DataFrame:
-    """Admissions and mean LOS per period, admission type and optionally patient gender."""
-    keyed = admissions_fact.where(F.col("AdmissionDateKey").isNotNull())
-    if by_gender:
-        if patients is None:
-            raise ValueError("by_gender needs the patient dimension")
-        pat = patients.select(F.col("PatientKey").alias("_pk"), "Gender")
-        keyed = keyed.join(pat, keyed["PatientKey"].eqNullSafe(pat["_pk"]), "left").drop("_pk")
-    else:
-        keyed = keyed.withColumn("Gender", F.lit(None).cast("string"))
-    return keyed.groupBy(
-        period_start(key_to_date(F.col("AdmissionDateKey")), period).alias("period_start"), "AdmissionType", "Gender"
-    ).agg(F.count(F.lit(1)).alias("admissions"), F.avg("LOS").alias("avg_los"))
+    """Admissions and mean LOS per period, admission type and optionally patient gender.
+
+    With ``by_gender`` the admissions are first summed per patient, period and
+    type (count, LOS sum, LOS count), so the join to the patient dimension sees
+    one row per such group and a frequently admitted patient is one row.
+    """
+    keyed = admissions_fact.where(F.col("AdmissionDateKey").isNotNull()).withColumn(
+        "period_start", period_start(key_to_date(F.col("AdmissionDateKey")), period)
+    )
+    if not by_gender:
+        return keyed.groupBy("period_start", "AdmissionType", F.lit(None).cast("string").alias("Gender")).agg(
+            F.count(F.lit(1)).alias("admissions"), F.avg("LOS").alias("avg_los")
+        )
+    if patients is None:
+        raise ValueError("by_gender needs the patient dimension")
+    per_patient = keyed.groupBy("PatientKey", "period_start", "AdmissionType").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("LOS").alias("_sum"), F.count("LOS").alias("_cnt")
+    )
+    pat = patients.select(F.col("PatientKey").alias("_pk"), "Gender")
+    joined = per_patient.join(pat, per_patient["PatientKey"].eqNullSafe(pat["_pk"]), "left")
+    return joined.groupBy("period_start", "AdmissionType", "Gender").agg(
+        F.sum("_n").alias("admissions"), (F.sum("_sum") / F.sum("_cnt")).alias("avg_los")
+    )
 
 
 def kpi_discharge_volume(discharges_fact: DataFrame, period: str = "month", by_outcome: bool = False) -> DataFrame:

@@ -131,3 +131,17 @@ def test_cleaning_is_idempotent_and_layout_free(spark, sf0001):
     a = cleaning.clean_appointments(raw).table
     b = cleaning.clean_appointments(raw.repartition(7)).table
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_average_los_by_gender_matches_row_join(spark):
+    from careflow.plans.star import kpi_average_los
+
+    facts = spark.createDataFrame(
+        [("7", 20240105, 3.0, "E"), ("7", 20240110, None, "E"), ("8", 20240107, 5.0, "E"), (None, 20240201, 2.0, None), ("9", None, 1.0, "O")],
+        "PatientKey string, AdmissionDateKey int, LOS double, AdmissionType string",
+    )
+    patients = spark.createDataFrame([("7", "F"), ("8", "M"), (None, "M")], "PatientKey string, Gender string")
+    got = {(r["period_start"].month, r["AdmissionType"], r["Gender"]): (r["admissions"], r["avg_los"]) for r in kpi_average_los(facts, patients, by_gender=True).collect()}
+    assert got == {(1, "E", "F"): (2, 3.0), (1, "E", "M"): (1, 5.0), (2, None, "M"): (1, 2.0)}
+    plain = {(r["period_start"].month, r["AdmissionType"]): (r["admissions"], r["avg_los"]) for r in kpi_average_los(facts).collect()}
+    assert plain == {(1, "E"): (3, 4.0), (2, None): (1, 2.0)}
