@@ -8,7 +8,9 @@ instead of single words; a document's matches give its score.
 
 Insults and threats are a short list of starting words, corrected and extended
 from labelled text: a word counts by the number of different neighbourhoods it has
-in toxic and in clean documents, so text copied many times counts once.
+in toxic and in clean documents, so text copied many times counts once. Stems whose
+forms are found in toxic documents only are learned too, so that an inflected
+language needs no list of forms.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careflow.llm.text_arrays import NOT_ALPHANUMERIC, Texts, mixed, text_slices
+from careflow.llm.text_arrays import NOT_ALPHANUMERIC, Spans, Texts, mixed, span_prints, text_slices
 from careflow.llm.training_rows import labelled_sample
 from careflow.session import checkpoint_dir
 
@@ -29,6 +31,8 @@ from careflow.session import checkpoint_dir
 TRAINING_ROWS = 8_000
 #: Different neighbourhoods in toxic text that a word needs to be learned, and the share of all that must be toxic.
 LEAST_NEIGHBOURHOODS, LEAST_SHARE = 8, 0.6
+#: Different forms that a stem needs in toxic text, the share of all its forms that are found only there, and its lengths in bytes.
+LEAST_FORMS, LEAST_FORM_SHARE, STEM_LENGTHS = 8, 0.95, range(3, 9)
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, GAP, END = range(7)
 STARTING_WORDS = {
@@ -89,39 +93,55 @@ def _word_print(word: str) -> int:
 
 @dataclass
 class Lexicon:
-    """Fingerprints of words in rising order, with their symbols and strengths."""
+    """Fingerprints of words in rising order with their symbols, and of insulting stems by length."""
 
     prints: np.ndarray
     symbols: np.ndarray
-    strengths: np.ndarray
+    stems: dict[int, np.ndarray]
 
     @classmethod
-    def of(cls, entries: dict[int, tuple[int, float]]) -> Lexicon:
+    def of(cls, entries: dict[int, int], stems: dict[int, list[int]]) -> Lexicon:
         keys = sorted(entries)
-        return cls(np.array(keys, np.uint64), np.array([entries[k][0] for k in keys]), np.array([entries[k][1] for k in keys]))
+        return cls(np.array(keys, np.uint64), np.array([entries[k] for k in keys]), {n: np.array(sorted(x), np.uint64) for n, x in stems.items()})
+
+    def read(self, words: Spans) -> np.ndarray:
+        """The symbol of each word, -1 for those that mean nothing here."""
+        at = np.searchsorted(self.prints, words.prints).clip(max=len(self.prints) - 1)
+        symbols = np.where(self.prints[at] == words.prints, self.symbols[at], -1)
+        for length, known in self.stems.items():
+            long = np.flatnonzero((words.end - words.start >= length) & (symbols < 0))
+            symbols[long[_among(known, _stems(words, long, length))]] = INSULT
+        return symbols
+
+
+def _stems(words: Spans, which: np.ndarray, length: int) -> np.ndarray:
+    start = words.start[which]
+    return span_prints(words.texts.byte_sums, start, start + length)
+
+
+def _among(known: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    return known[np.searchsorted(known, prints).clip(max=len(known) - 1)] == prints
 
 
 def clause_matches(texts: Texts, lexicon: Lexicon) -> np.ndarray:
-    """Strength of the matches of each kind in ``KINDS``, a row per text."""
+    """Number of matches of each kind in ``KINDS``, a row per text."""
     words = texts.spans(NOT_ALPHANUMERIC)
     out = np.zeros((len(texts), len(KINDS)))
-    at = np.searchsorted(lexicon.prints, words.prints).clip(max=len(lexicon.prints) - 1)
-    marked = np.flatnonzero(lexicon.prints[at] == words.prints)
-    entry = at[marked]
-    matter = np.isin(lexicon.symbols[entry], (INSULT, THREAT))
+    symbols = lexicon.read(words)
+    marked = np.flatnonzero(symbols >= 0)
     text = np.searchsorted(words.bounds, marked, "right") - 1
-    own = np.isin(text, text[matter])
-    marked, entry, text = marked[own], entry[own], text[own]
+    own = np.isin(text, text[np.isin(symbols[marked], (INSULT, THREAT))])
+    marked, text = marked[own], text[own]
     clause = np.searchsorted(np.flatnonzero(_CLAUSE_END[texts.data]), words.start[marked])
     state, last = 0, (-1, -1, -1)
-    for word, e, t, c in zip(marked.tolist(), entry.tolist(), text.tolist(), clause.tolist()):
+    for word, symbol, t, c in zip(marked.tolist(), symbols[marked].tolist(), text.tolist(), clause.tolist()):
         if (t, c) != last[:2]:
             state, _ = GRAMMAR[state, END]
         elif word - last[2] > REACH:
             state, _ = GRAMMAR[state, GAP]
-        state, kind = GRAMMAR[state, int(lexicon.symbols[e])]
+        state, kind = GRAMMAR[state, symbol]
         if kind is not None:
-            out[t, KINDS.index(kind)] += lexicon.strengths[e]
+            out[t, KINDS.index(kind)] += 1
         last = (t, c, word)
     return out
 
@@ -148,6 +168,18 @@ def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows.T], ["word", "near", "label"])
 
 
+def _word_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stems of each different word of a slice."""
+    for batch in batches:
+        for texts in text_slices(batch["text"], lower=True):
+            words = texts.spans(NOT_ALPHANUMERIC)
+            _, first = np.unique(words.prints, return_index=True)
+            for length in STEM_LENGTHS:
+                long = first[words.end[first] - words.start[first] > length]
+                columns = [words.prints[long].view(np.int64), np.full(len(long), length, np.int32), _stems(words, long, length).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["word", "length", "stem"])
+
+
 def _match_rows(lexicon: Lexicon):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,18 +197,24 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_R
     """
     checkpoint_dir(documents.sparkSession)
     sample = labelled_sample(documents, labels, "toxic", rows).checkpoint()
-    entries = {_word_print(w): (symbol, 1.0) for symbol, words in STARTING_WORDS.items() for w in words.split()}
+    entries = {_word_print(w): symbol for symbol, words in STARTING_WORDS.items() for w in words.split()}
     seen = sample.mapInArrow(_neighbourhoods, "word long, near long, label long").groupBy("word", "near").agg(F.min("label").alias("label"))
     counts = seen.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
-    starting = [int(np.uint64(k).view(np.int64)) for k, (s, _) in entries.items() if s in (INSULT, THREAT)]
+    starting = [int(np.uint64(k).view(np.int64)) for k, s in entries.items() if s in (INSULT, THREAT)]
     telling = (F.col("toxic") >= LEAST_NEIGHBOURHOODS) & (F.col("toxic") >= LEAST_SHARE * F.col("all"))
     for word, toxic, every in counts.where(telling | F.col("word").isin(starting)).orderBy(F.desc("toxic"), "word").limit(5_000).collect():
         key = int(np.int64(word).view(np.uint64))
         if toxic >= LEAST_SHARE * every:
-            entries.setdefault(key, (INSULT, 1.0))
+            entries.setdefault(key, INSULT)
         elif every >= LEAST_NEIGHBOURHOODS:
             del entries[key]
-    lexicon = Lexicon.of(entries)
+    only_toxic = F.sum((F.col("toxic") == F.col("all")).cast("int"))
+    forms = sample.mapInArrow(_word_stems, "word long, length int, stem long").distinct().join(counts, "word")
+    forms = forms.groupBy("length", "stem").agg(only_toxic.alias("toxic"), F.count("*").alias("all"))
+    stems: dict[int, list[int]] = {}
+    for length, stem, *_ in forms.where((F.col("toxic") >= LEAST_FORMS) & (F.col("toxic") >= LEAST_FORM_SHARE * F.col("all"))).orderBy(F.desc("toxic"), "length", "stem").limit(5_000).collect():
+        stems.setdefault(length, []).append(int(np.int64(stem).view(np.uint64)))
+    lexicon = Lexicon.of(entries, stems)
     table = sample.mapInArrow(_match_rows(lexicon), ", ".join(f"{c} double" for c in ("label", *KINDS))).toPandas()
     return ToxicityModel(lexicon, *_fit_weights(np.minimum(table[list(KINDS)].to_numpy(), 3), table["label"].to_numpy()))
 
