@@ -3,24 +3,18 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import decontamination, language, quality, token_files, toxicity, web_archives
-from careflow.session import output_root
+from careflow.llm import decontamination, language, near_duplicates, quality, token_files, toxicity, web_archives
+from careflow.llm.stored import keyed, new_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _new_folder(spark: SparkSession, name: str) -> str:
-    """A folder for files of one run, where all executors can read them."""
-    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex}"
-
-
 def _id_remainder(parts: int):
     """Deals documents to ``parts`` by the checksum of their id, for held-out evaluation."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(-1))
@@ -29,7 +23,7 @@ def _id_remainder(parts: int):
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all pages to web archives and lists the records read back, with their payloads checked."""
     web_archives.register(spark)
-    folder = _new_folder(spark, "archives")
+    folder = new_folder(spark, "archives")
     web_archives.page_records(_table(spark, data_dir, "pages")).write.format("warc").mode("append").save(folder)
     records = spark.read.format("warc").option("payload", "false").option("verify", "true").load(folder)
     ids = {"page_id": web_archives.page_number("record_id"), "refers_to": web_archives.page_number("refers_to")}
@@ -38,9 +32,9 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Writes all documents to token files and lists the documents read back from them."""
-    folder = _new_folder(spark, "tokens")
+    folder = new_folder(spark, "tokens")
     tokenizer = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
-    token_files.write_token_files(_table(spark, data_dir, "documents"), folder, tokenizer, end_id=2)
+    token_files.write_token_files(_table(spark, data_dir, "documents"), folder, tokenizer, end_id=2, by_word=True)
     return token_files.read_token_files(spark, folder)
 
 
@@ -74,3 +68,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     network = language.fit_language(documents.where(~held_out))
     found = language.identify_language(documents.select("doc_id", "text"), network)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document; one document of each group is kept."""
+    documents = keyed(_table(spark, data_dir, "documents"))
+    groups = near_duplicates.group_near_duplicates(documents, shingle=3, percent=85)
+    ids = documents.select("key", "doc_id")
+    named = groups.join(ids, "key").join(ids.toDF("root", "component_id"), "root")
+    return named.select("doc_id", "n_shingles", "component_id", (F.col("key") == F.col("root")).alias("kept"))

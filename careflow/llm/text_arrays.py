@@ -99,11 +99,13 @@ class Texts:
         """How many of the flagged bytes each text has."""
         return np.diff(np.searchsorted(np.flatnonzero(flags), self.offsets))
 
-    def spans(self, separators: np.ndarray) -> Spans:
-        """The longest runs of bytes that are no separators, never across texts."""
+    def spans(self, separators: np.ndarray, cuts: np.ndarray | None = None) -> Spans:
+        """The longest runs of bytes that are no separators, never across texts or ``cuts``."""
         inside = ~separators[self.data]
         edge = np.zeros(len(self.data) + 1, bool)
         edge[self.offsets] = True
+        if cuts is not None:
+            edge[cuts] = True
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1] | edge[1:-1]
         last[:-1] &= ~inside[1:] | edge[1:-1]

@@ -13,6 +13,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,13 +23,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from careflow.llm.text_arrays import WHITE_SPACE, text_slices
+from careflow.llm.text_arrays import LOWER, WHITE_SPACE, Texts, text_slices
 
 #: Bytes of text that share a grammar.
 BLOCK_BYTES = 4 << 20
 #: Rounds of replacement, and occurrences that a pair needs to get a rule.
 ROUNDS, LEAST_PAIRS = 3, 12
-_KNOWN_WORDS = 200_000
+_KNOWN_PIECES = 3_000_000
 _SLOTS = 20
 
 BLOCK_COLUMNS = {
@@ -38,6 +39,15 @@ BLOCK_COLUMNS = {
 _SQL = {pa.int32(): "int", pa.int64(): "bigint", pa.binary(): "binary", pa.list_(pa.int64()): "array<bigint>"}
 
 
+def gathered(values: np.ndarray, begin: np.ndarray, size: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``which`` of ``values``, one after the other, and where each ends."""
+    own = size[which]
+    end = np.cumsum(own, dtype=np.int64 if len(which) * int(size.max(initial=1)) >= 2**31 else np.int32)
+    places = np.repeat(begin[which] - (end - own), own)
+    places += np.arange(len(places), dtype=places.dtype)
+    return values[places], end
+
+
 @dataclass
 class Grammar:
     """``symbols`` under ``terminals`` are ids; the others stand for the pairs in ``rules``, of ``lengths`` ids."""
@@ -49,22 +59,12 @@ class Grammar:
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         """The ids that ``symbols`` stand for."""
-        known = [np.arange(0)]
+        known: list[np.ndarray] = []
         for a, b in self.rules.tolist():
-            known.append(np.concatenate([known[1 + x - self.terminals] if x >= self.terminals else np.array([x]) for x in (a, b)]))
-        flat = np.concatenate(known).astype(np.uint32)
-        first = np.cumsum(np.r_[0, self.lengths])[:-1]
-        own = symbols.astype(np.int64) - self.terminals
-        new = own >= 0
-        size = np.ones(len(symbols), np.int64)
-        size[new] = self.lengths[own[new]]
-        end = np.cumsum(size)
-        out = np.repeat(symbols.astype(np.uint32), size)
-        inner = np.repeat(new, size)
-        shift = np.zeros(len(symbols), np.int64)
-        shift[new] = first[own[new]] - (end - size)[new]
-        out[inner] = flat[(np.arange(len(out)) + np.repeat(shift, size))[inner]]
-        return out
+            known.append(np.concatenate([known[x - self.terminals] if x >= self.terminals else np.array([x], np.uint32) for x in (a, b)]))
+        flat = np.concatenate([np.arange(self.terminals, dtype=np.uint32), *known])
+        size = np.r_[np.ones(self.terminals, np.int32), self.lengths.astype(np.int32)]
+        return gathered(flat, np.cumsum(size, dtype=np.int32) - size, size, symbols)[0]
 
     def document(self, start: int, stop: int) -> np.ndarray:
         """Ids ``start`` to ``stop`` of the block, expanding only the symbols that hold them."""
@@ -100,7 +100,7 @@ def pair_grammar(ids: np.ndarray, terminals: int, end_id: int, rounds: int = ROU
         pairs = pairs[np.argsort(-count, kind="stable")][: (limit - top) // (rounds - k)]
         if not len(pairs):
             break
-        slot = lambda x: ((x.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)).astype(np.int64)
+        slot = lambda x: ((x ^ (x >> 15)) * x.dtype.type(0x9E3779B1)) >> (2 * half - _SLOTS)
         table = np.full(1 << _SLOTS, -1, np.int32)
         table[slot(pairs)[::-1]] = np.arange(len(pairs), dtype=np.int32)[::-1]
         pairs = pairs[np.sort(np.unique(table[slot(pairs)]))]
@@ -122,59 +122,91 @@ def pair_grammar(ids: np.ndarray, terminals: int, end_id: int, rounds: int = ROU
     return Grammar(symbols, np.concatenate([np.empty((0, 2), np.int64), *rules]), size[terminals:top], terminals)
 
 
-@lru_cache(1)
-def _tokenizer(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
+#: 1: letters, 2: digits, 3: marks that no special token or contraction holds. Text may be cut between these classes.
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[[*range(65, 91), *range(97, 123)]] = 1
+_KINDS[48:58] = 2
+_KINDS[[ord(c) for c in "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"]] = 3
 
 
 class WordEncoder:
-    """Encodes texts word by word, each different word once.
+    """Encodes texts piece by piece, each different piece once for as long as it is remembered.
 
-    Right for tokenizers that drop white space and never join what it parts.
+    Right for tokenizers that ignore case, drop white space and keep letters,
+    digits and marks apart.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = _tokenizer(path)
+        self.tokenizer = Tokenizer.from_file(path)
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.sizes, self.count = [], [], 0
-
-    def encode(self, texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        self.prints = np.empty(0, np.uint64)
+        self.begin, self.size = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, np.uint32)
+
+    def _learn(self, pieces: list[str], prints: np.ndarray) -> None:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        order = np.argsort(prints)
+        at = np.searchsorted(self.prints, prints[order])
+        self.begin = np.insert(self.begin, at, (len(self.ids) + np.cumsum(size) - size)[order])
+        self.size, self.prints = np.insert(self.size, at, size[order]), np.insert(self.prints, at, prints[order])
+        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(found), np.uint32, size.sum())]
+
+    def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their number for each text."""
-        if len(self.known) > _KNOWN_WORDS:
+        if len(self.prints) > _KNOWN_PIECES:
             self.forget()
-        words = texts.spans(WHITE_SPACE)
-        codes, different = pd.factorize(words.prints)
-        _, first = np.unique(codes, return_index=True)
-        new = [i for i, p in enumerate(different.tolist()) if p not in self.known]
+        if b"<|" not in texts.data.tobytes():
+            texts = Texts(texts.first_row, LOWER[texts.data], texts.offsets)
+        kinds = _KINDS[texts.data]
+        cuts = np.flatnonzero((kinds[1:] > 0) & (kinds[:-1] > 0) & ((kinds[1:] != kinds[:-1]) | (kinds[1:] == 2))) + 1
+        pieces = texts.spans(WHITE_SPACE, cuts)
+        codes, different = pd.factorize(pieces.prints)
+        known = np.searchsorted(self.prints, different)
+        new = np.flatnonzero(np.r_[self.prints, np.uint64(0)][known] != different)
+        if len(new):
+            first = np.empty(len(different), np.int64)
+            first[codes[::-1]] = np.arange(len(codes))[::-1]
+            data = texts.data.tobytes()
+            self._learn([data[a:b].decode() for a, b in zip(pieces.start[first[new]].tolist(), pieces.end[first[new]].tolist())], different[new])
+            known = np.searchsorted(self.prints, different)
+        begin, size = np.r_[self.begin[known], len(self.ids)], np.r_[self.size[known], 1]
+        sequence = np.insert(codes, pieces.bounds[1:], len(different))
+        out, end = gathered(np.r_[self.ids, np.uint32(end_id)], begin.astype(np.int32), size.astype(np.int32), sequence)
+        return out, np.diff(np.r_[0, end[pieces.bounds[1:] + np.arange(len(texts))]])
+
+
+class TextEncoder:
+    """Encodes whole texts, for any tokenizer."""
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+
+    def encode(self, texts: Texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         data = texts.data.tobytes()
-        fresh = [data[a:b].decode() for a, b in zip(words.start[first[new]].tolist(), words.end[first[new]].tolist())]
-        for i, found in zip(new, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            self.known[int(different[i])] = len(self.sizes)
-            self.sizes.append(len(found.ids))
-            self.ids.extend(found.ids)
-        ids, sizes = np.array([*self.ids, end_id], np.uint32), np.array([*self.sizes, 1])
-        begin = np.cumsum(sizes) - sizes
-        known = np.array([self.known[p] for p in different.tolist()], np.int64)
-        sequence = np.insert(known[codes] if len(codes) else np.empty(0, np.int64), words.bounds[1:], len(sizes) - 1)
-        size = sizes[sequence]
-        end = np.cumsum(size)
-        out = ids[np.arange(end[-1]) + np.repeat(begin[sequence] - (end - size), size)]
-        last = end[words.bounds[1:] + np.arange(len(texts))]
-        return out, np.diff(np.r_[0, last])
+        whole = [data[a:b].decode() for a, b in pairwise(texts.offsets.tolist())]
+        found = [[*x.ids, end_id] for x in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(x) for x in found])
+
+
+@lru_cache(2)
+def _encoder(path: str, by_word: bool) -> WordEncoder | TextEncoder:
+    """One encoder for all tasks of a worker, so that what it remembers serves them all."""
+    return (WordEncoder if by_word else TextEncoder)(path)
 
 
-def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
+def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word: bool = False) -> None:
     """Encodes every text in ascending order of ``doc_id`` and writes the blocks to the new folder ``path``.
 
-    Each document ends with ``end_id``; a null text is empty. Rows without an id
+    Each document ends with ``end_id``; a null text is empty. ``by_word`` is for
+    tokenizers as :class:`WordEncoder` describes them, and gives the same ids. Rows without an id
     come first, and rows with equal ids stand in the order of their texts.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, block = WordEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, block = _encoder(tokenizer_file, by_word), TaskContext.get().partitionId(), 0
         terminals = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
         for batch in batches:
             for texts in text_slices(batch["text"], BLOCK_BYTES):
