@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import decontamination, language, near_duplicates, quality, token_files, toxicity, web_archives
+from careflow.llm import decontamination, language, near_duplicates, quality, segmentation, token_files, toxicity, web_archives
 from careflow.llm.stored import keyed, new_folder
 
 
@@ -77,3 +77,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = documents.select("key", "doc_id")
     named = groups.join(ids, "key").join(ids.toDF("root", "component_id"), "root")
     return named.select("doc_id", "n_shingles", "component_id", (F.col("key") == F.col("root")).alias("kept"))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Two different sampled segmentations of every document, with the chances of drawing them."""
+    model = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    return segmentation.sample_segmentations(_table(spark, data_dir, "documents"), model)
