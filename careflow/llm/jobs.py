@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import decontamination, language, near_duplicates, quality, segmentation, token_files, toxicity, web_archives
+from careflow.llm import byte_dedup, decontamination, language, near_duplicates, passage_dedup, quality, segmentation, token_files, toxicity, web_archives
 from careflow.llm.stored import keyed, new_folder
 
 
@@ -72,7 +72,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates of every document; one document of each group is kept."""
-    documents = keyed(_table(spark, data_dir, "documents"))
+    documents = keyed(_table(spark, data_dir, "documents").select("doc_id", "text"))
     groups = near_duplicates.group_near_duplicates(documents, shingle=3, percent=85)
     ids = documents.select("key", "doc_id")
     named = groups.join(ids, "key").join(ids.toDF("root", "component_id"), "root")
@@ -83,3 +83,15 @@ def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Two different sampled segmentations of every document, with the chances of drawing them."""
     model = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
     return segmentation.sample_segmentations(_table(spark, data_dir, "documents"), model)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages that stand earlier in the corpus."""
+    cleaned = passage_dedup.remove_repeated_passages(keyed(_table(spark, data_dir, "documents").select("doc_id", "text")))
+    return cleaned.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings of bytes that stand earlier in the corpus."""
+    cleaned = byte_dedup.remove_repeated_bytes(keyed(_table(spark, data_dir, "documents").select("doc_id", "text")))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

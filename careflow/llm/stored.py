@@ -23,13 +23,12 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 
 
 def keyed(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and a unique ``key`` in the order of the ids.
+    """``documents`` with a unique ``key`` in the order of ``doc_id``, in place of any column of that name.
 
     The key is the id itself where ids are unique. Otherwise rows are numbered by id
     (missing ones first), then text, so that repeated rows are documents of their own.
     """
-    rows = documents.select(F.col("doc_id").cast("long"), "text")
-    odd = rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
-    if odd.isEmpty():
-        return rows.withColumn("key", F.col("doc_id"))
-    return stored(rows.orderBy(F.asc_nulls_first("doc_id"), "text").withColumn("key", F.monotonically_increasing_id()), "numbered")
+    rows = documents.withColumn("key", F.col("doc_id").cast("long"))
+    if rows.groupBy("key").count().where("count > 1 OR key IS NULL").isEmpty():
+        return rows
+    return stored(rows.orderBy(F.asc_nulls_first("key"), "text").withColumn("key", F.monotonically_increasing_id()), "numbered")
