@@ -17,7 +17,7 @@ from careflow.plans import cleaning, exports, feeds, los, no_show, occupancy, qu
 from careflow.sources import manifest as manifest_source
 from careflow.session import checkpoint_dir, dataset_root, prepare
 
-from careflow.sources.extracts import read_extract
+from careflow.sources.extracts import parse_csv_files, read_extract
 from careflow.sources.tables import read_table, table_exists, write_report, write_table
 
 log = logging.getLogger("careflow")
@@ -79,6 +79,23 @@ def clean_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _persist_clean(spark, data_dir, "clean_admissions", result)
 
 
+def _csv_extract(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    return parse_csv_files(_raw(spark, data_dir, "extract_files").where(F.col("source") == source))
+
+
+def clean_csv_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean appointments straight from whole headed CSV files, replace the stored table, and return it."""
+    rows = _csv_extract(spark, data_dir, "appointments")
+    rows = rows.withColumn("appointmentid", F.expr("try_cast(trim(appointmentid) AS bigint)"))
+    return _persist_clean(spark, data_dir, "clean_csv_appointments", cleaning.clean_appointments(rows))
+
+
+def clean_csv_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean admissions straight from whole headed CSV files, replace the stored table, and return it."""
+    rows = _csv_extract(spark, data_dir, "admissions").withColumn("sno", F.expr("try_cast(trim(sno) AS bigint)"))
+    return _persist_clean(spark, data_dir, "clean_csv_admissions", cleaning.clean_admissions(rows))
+
+
 def stored_clean_tables(spark: SparkSession, data_dir: str, refresh: bool = True) -> tuple[DataFrame, DataFrame]:
     """The persisted clean tables, rebuilt first unless ``refresh`` is False and they exist."""
     root = dataset_root(spark, data_dir)

@@ -60,14 +60,12 @@ def roc_points(df: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def exact_auc(df: DataFrame, label: str, score: str) -> DataFrame:
-    """Exact area under the ROC curve (ties count half), as one row."""
+    """Exact area under the ROC curve (ties count half), as one row; null unless both classes are present."""
     counts = score_counts(df, label, score)
     cum = prefix_before(counts, "score", ["neg"])
-    return cum.agg(
-        (F.sum(F.col("pos") * (F.col("neg_before") + 0.5 * F.col("neg"))) / (F.sum("pos") * F.sum("neg"))).alias(
-            "auc"
-        )
-    )
+    pairs = F.sum("pos").cast("double") * F.sum("neg").cast("double")
+    ordered = F.sum(F.col("pos") * (F.col("neg_before") + 0.5 * F.col("neg")))
+    return cum.agg(F.when(pairs > 0, ordered / F.nullif(pairs, F.lit(0.0))).alias("auc"))
 
 
 def threshold_metrics(df: DataFrame, label: str, predicted: str) -> DataFrame:

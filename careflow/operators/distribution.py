@@ -6,7 +6,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -92,17 +92,18 @@ def gaussian_density(
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     v, c = F.col("_v"), F.col("_c")
+    group = Window.partitionBy(*keys)
+    counted = counted.withColumn("_d", v - F.sum(v * c).over(group) / F.sum(c).over(group))
     stats = counted.groupBy(*keys).agg(
         F.sum(c).alias("n"),
         (F.sum(v * c) / F.sum(c)).alias("mean"),
         F.percentile(v, F.lit(0.5), c).alias("median"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
-        F.sum(v * c).alias("_s1"),
-        F.sum(v * v * c).alias("_s2"),
+        F.sum(F.col("_d") * F.col("_d") * c).alias("_squares"),
     )
     n = F.col("n").cast("double")
-    variance = F.when(n >= 2, F.greatest((F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1), F.lit(0.0)))
+    variance = F.when(F.col("min") == F.col("max"), F.lit(0.0)).when(n >= 2, F.col("_squares") / (n - 1))
     stats = stats.withColumn("_h", F.sqrt(variance) * F.pow(n, F.lit(-0.2)))
     grid = stats.select(
         *keys, "n", "mean", "median", "min", "max", "_h",

@@ -63,14 +63,7 @@ def select_smallest(
 
 
 def seeded_sample(df: DataFrame, n: int, id_cols: Sequence[str], seed: int = 42) -> DataFrame:
-    """Exactly ``min(n, rows)`` distinct rows of ``df``, chosen by seeded hash.
-
-    Small samples use Spark's top-k (``orderBy().limit()``), whose final merge
-    sees ``n`` rows per input partition; larger ones use the bucketed selection,
-    which never gathers rows in one task.
-    """
-    if n <= 10_000:
-        return df.orderBy(seeded_hash(id_cols, seed), *id_cols).limit(n)
+    """Exactly ``min(n, rows)`` distinct rows of ``df``, chosen by seeded hash."""
     return select_smallest(df, id_cols, seed, n).where("_selected").drop("_selected")
 
 
@@ -93,7 +86,7 @@ def stratified_split(
     class_counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
     total = class_counts.agg(F.sum("_nc")).first()[0] or 0
     seats = math.ceil(test_fraction * total)
-    shares = class_counts.withColumn("_exact", F.col("_nc") * F.lit(seats) / F.lit(max(total, 1))).withColumn(
+    shares = class_counts.withColumn("_exact", F.col("_nc").cast("double") * F.lit(float(seats)) / F.lit(max(total, 1))).withColumn(
         "_floor", F.floor("_exact").cast("long")
     ).withColumn("_frac", F.col("_exact") - F.col("_floor"))
     left = seats - (shares.agg(F.sum("_floor")).first()[0] or 0)

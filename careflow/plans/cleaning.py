@@ -22,7 +22,7 @@ from careflow.functions.dates import (
 )
 from careflow.functions.text import plain_number
 from careflow.operators.dedup import drop_repeated_rows, first_by_key
-from careflow.sources.extracts import standardize_columns
+from careflow.sources.extracts import SCAN_ORDER, standardize_columns
 
 APPOINTMENT_KEYS = ("patientid", "appointmentid")
 APPOINTMENT_ORDER = ("extracted_at", "source_file", "line_no")
@@ -113,8 +113,8 @@ def appointment_order(df: DataFrame) -> list[Column]:
     """The order that decides which copy of a key is "first"."""
     if all(c in df.columns for c in APPOINTMENT_ORDER):
         return [F.col(c) for c in APPOINTMENT_ORDER]
-    if "_scan_position" in df.columns:
-        return [F.col("_scan_position")]
+    if all(c in df.columns for c in SCAN_ORDER):
+        return [F.col(c) for c in SCAN_ORDER]
     raise ValueError("appointments need extracted_at, source_file and line_no, or a scan position")
 
 
@@ -130,9 +130,9 @@ def clean_appointments(raw: DataFrame) -> CleanResult:
     delivered = standardize_columns(raw)
     keys = [k for k in APPOINTMENT_KEYS if k in delivered.columns]
     if keys:
-        table = appointment_values(first_by_key(delivered, keys, appointment_order(delivered)))
+        table = appointment_values(first_by_key(delivered, keys, appointment_order(delivered))).drop(*SCAN_ORDER)
     else:
-        table = drop_repeated_rows(appointment_values(delivered))
+        table = drop_repeated_rows(appointment_values(delivered.drop(*SCAN_ORDER)))
     return CleanResult(table=table, input_rows=delivered)
 
 
@@ -185,7 +185,7 @@ def clean_admissions(raw: DataFrame) -> CleanResult:
     deduplication needs no second shuffle: Spark accepts the partitioning on a
     subset of the compared columns as already clustered.
     """
-    delivered = resolve_aliases(standardize_columns(raw), ADMISSION_ALIASES)
+    delivered = resolve_aliases(standardize_columns(raw), ADMISSION_ALIASES).drop(*SCAN_ORDER)
     unchanged = [c for c in delivered.columns if c not in ADMISSION_PARSED]
     spread = delivered.repartition(*unchanged) if unchanged else delivered
     values = admission_values(spread)

@@ -6,9 +6,10 @@ as it is. Merging many files in one commit gives the same target as merging
 them one at a time: for each new key, the row of the earliest file holding it
 wins, and within that file the first row by delivery order.
 
-The target is append-only: each commit writes only the inserted rows (and the
-list of files it merged) into its own committed folder, so a commit is atomic,
-readers see whole commits, and re-merging a file is a no-op.
+The target is append-only: each commit writes the inserted rows to a folder of its
+own, then the list of files it merged. Only rows of commits in that list belong to
+the target, so a merge that stops in between leaves no trace, the next one writes
+the same commit anew, and re-merging a file is a no-op.
 """
 
 from __future__ import annotations
@@ -63,8 +64,14 @@ def rows_to_insert(raw: DataFrame, target: DataFrame, merged_files: DataFrame) -
     return first.join(target.select(*APPOINTMENT_KEYS), list(APPOINTMENT_KEYS), "left_anti")
 
 
+def _commit_folder(commit: int) -> str:
+    return f"batch={commit:012d}"
+
+
 def read_target(spark: SparkSession, root: str) -> DataFrame:
-    return read_ingested(spark, f"{root}/rows", TARGET_SCHEMA)
+    """Rows of all finished commits."""
+    done = {_commit_folder(r["commit_id"]) for r in read_merge_log(spark, root).select("commit_id").distinct().collect()}
+    return read_ingested(spark, f"{root}/rows", TARGET_SCHEMA, only=done)
 
 
 def read_merge_log(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +98,7 @@ def merge_extracts(spark: SparkSession, raw: DataFrame, root: str, files_per_com
         chunk_files = pending if group is None else pending.where(F.col("file_rank").isin(group))
         chunk = raw.join(chunk_files.select("source_file"), "source_file", "left_semi")
         inserts = rows_to_insert(chunk, target, merged)
-        folder = f"batch={next_commit:012d}"
+        folder = _commit_folder(next_commit)
         write_table(inserts.select(*[F.col(n).cast(t) for n, t in TARGET_COLUMNS]), f"{root}/rows/{folder}")
         write_table(
             chunk_files.select("source_file", "file_rank", F.lit(next_commit).cast("long").alias("commit_id")),

@@ -40,6 +40,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="careflow-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -62,6 +64,6 @@ def output_root(spark: SparkSession) -> str:
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
     """Output folder for one input data set, so runs on different inputs never mix."""
     name = os.path.basename(os.path.normpath(data_dir)) or "data"
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:10]
+    digest = hashlib.sha1((data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)).encode("utf-8")).hexdigest()[:10]
     safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in name)
     return f"{output_root(spark)}/{safe}-{digest}"

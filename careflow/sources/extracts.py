@@ -7,6 +7,12 @@ text; the cleaning plans parse and type it.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,14 +48,24 @@ def standardize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*normalized_headers(df.columns))
 
 
+#: Where a CSV row stood: its file, and its place in it. They order rows and are no values of theirs.
+SCAN_ORDER = ("file_path", "scan_position")
+
+
+def _blank_missing(df: DataFrame, missing_tokens) -> DataFrame:
+    return df.select(*[F.when(~F.col(c).isin(*missing_tokens), F.col(c)).alias(c) for c in df.columns])
+
+
 def read_csv_extract(spark: SparkSession, path: str, missing_tokens=MISSING_TOKENS) -> DataFrame:
     """Read headed CSV as text, normalise headers and turn missing-value tokens into nulls.
 
-    Doubled quotes inside quoted cells are unescaped; the scan order is kept in
-    ``_file_path`` and ``_scan_position`` so "first row" rules can be applied later.
+    Quoted cells may hold doubled quotes and line breaks, so each file is read in one
+    piece. ``file_path`` and ``scan_position`` keep the order of files and rows, for
+    "first row" rules.
     """
     raw = (
         spark.read.option("header", True)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
@@ -57,8 +73,39 @@ def read_csv_extract(spark: SparkSession, path: str, missing_tokens=MISSING_TOKE
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    df = standardize_columns(raw)
-    df = df.select(*[F.when(~F.col(c).isin(*missing_tokens), F.col(c)).alias(c) for c in df.columns])
-    return df.withColumn("_file_path", F.input_file_name()).withColumn(
-        "_scan_position", F.monotonically_increasing_id()
-    )
+    df = _blank_missing(standardize_columns(raw), missing_tokens)
+    return df.withColumns({"file_path": F.input_file_name(), "scan_position": F.monotonically_increasing_id()})
+
+
+def _csv_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every row after the header of each file, as a list of cells."""
+    csv.field_size_limit(2**31 - 1)
+    for batch in batches:
+        for name, content in zip(batch["file_name"], batch["content"]):
+            rows = csv.reader(io.StringIO(content.as_py() or "", newline=""))
+            next(rows, None)
+            while part := [(n, cells) for n, cells in islice(rows_with_place(rows), 10_000)]:
+                places, cells = zip(*part)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name.as_py()] * len(part), pa.string()), pa.array(places, pa.int64()), pa.array(cells, pa.list_(pa.string()))],
+                    ["file_path", "scan_position", "cells"],
+                )
+
+
+def rows_with_place(rows) -> Iterator[tuple[int, list[str]]]:
+    """Rows that have cells, each with the number of its last line."""
+    return ((rows.line_num, cells) for cells in rows if cells)
+
+
+def parse_csv_files(files: DataFrame, missing_tokens=MISSING_TOKENS) -> DataFrame:
+    """Rows of whole CSV files given as ``file_name`` and ``content``, as :func:`read_csv_extract` gives them.
+
+    All files have the header of the first by name. Rows with fewer cells end in
+    nulls, and cells beyond the header are left out.
+    """
+    first = files.where("content <> ''").orderBy("file_name").select(F.substring("content", 1, 65_536)).first()
+    names = normalized_headers(next(csv.reader(io.StringIO(first[0], newline="")))) if first else []
+    rows = files.select("file_name", "content").mapInArrow(_csv_rows, "file_path string, scan_position long, cells array<string>")
+    cells = [F.get("cells", F.lit(i)).alias(name) for i, name in enumerate(names)]
+    kept = [F.when(~F.col(c).isin(*missing_tokens), F.col(c)).alias(c) for c in names]
+    return rows.select(*SCAN_ORDER, *cells).select(*SCAN_ORDER, *kept)

@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 VERSIONS = "_versions"
+#: Outer spaces stay, and a missing value is told from empty text.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N"}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -61,7 +63,7 @@ def write_table(
     target = f"{path.rstrip('/')}/{VERSIONS}/{version}"
     writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True).option("escape", '"')
+        writer = writer.options(**CSV_OPTIONS)
     for key, value in options.items():
         writer = writer.option(key, value)
     if partition_by:
@@ -74,7 +76,7 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None
     """The newest committed version of the table at ``path``."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
+        reader = reader.options(**CSV_OPTIONS, multiLine=True)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(current_version_path(spark, path))

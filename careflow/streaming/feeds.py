@@ -12,7 +12,7 @@ from careflow.streaming.common import parquet_stream, run_available
 INGESTED_COLUMNS = ("file_name", "line_no", "mrd_no", "d_o_a", "d_o_d", "final_los", "outcome_norm")
 
 
-def _batch_paths(spark: SparkSession, root: str) -> list[str]:
+def _batch_paths(spark: SparkSession, root: str, only: set[str] | None = None) -> list[str]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -21,7 +21,7 @@ def _batch_paths(spark: SparkSession, root: str) -> list[str]:
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
+        if status.isDirectory() and name.startswith("batch=") and (only is None or name in only):
             folder = f"{root.rstrip('/')}/{name}"
             versions = _committed_versions(spark, folder)
             if versions:
@@ -29,9 +29,9 @@ def _batch_paths(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
-def read_ingested(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All committed batches under ``root`` (the newest version of each batch)."""
-    paths = _batch_paths(spark, root)
+def read_ingested(spark: SparkSession, root: str, schema: str, only: set[str] | None = None) -> DataFrame:
+    """The newest version of each committed batch under ``root``, or of those in ``only``."""
+    paths = _batch_paths(spark, root, only)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -53,18 +53,20 @@ def ingest_feeds_continuously(
 ) -> DataFrame:
     """Conform arriving feed files into ``table``; return the ingested rows.
 
-    Each landed Parquet file holds whole feed files. Files already in the
-    ingest log are skipped, so a file is ingested once even if it is landed
-    again. A batch writes its rows and its log entries as one committed folder
+    A feed file may land whole, in parts or more than once: all of its lines that
+    have landed are read together, so that parts find their header, and each line is
+    ingested once. A batch writes its rows and its log entries as one committed folder
     per batch id; a replayed batch writes a newer version of the same folder,
     and readers take the newest, so nothing is lost or repeated after a restart.
     """
     rows_root, log_root = f"{table}/rows", f"{table}/log"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        done = read_ingested(spark, log_root, LOG_SCHEMA).where(F.col("batch_id") < batch_id).select("file_name")
-        fresh = batch.join(done, "file_name", "left_anti")
-        conformed = conform_feed(fresh).select(*INGESTED_COLUMNS)
+        earlier = {p for p in (f"batch={b:012d}" for b in range(batch_id))}
+        done = read_ingested(spark, rows_root, ROW_SCHEMA, only=earlier).select("file_name", "line_no")
+        landed = spark.read.schema(batch.schema).option("pathGlobFilter", glob or "*").parquet(source)
+        fresh = landed.join(batch.select("file_name").distinct(), "file_name", "left_semi").dropDuplicates(["file_name", "line_no"])
+        conformed = conform_feed(fresh).select(*INGESTED_COLUMNS).join(done, ["file_name", "line_no"], "left_anti")
         write_table(conformed, f"{rows_root}/batch={batch_id:012d}")
         stored = read_table(spark, f"{rows_root}/batch={batch_id:012d}")
         counts = stored.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
