@@ -8,18 +8,15 @@ from pyspark.sql import functions as F
 from careflow.functions.codes import normalize_outcome, trim_upper
 from careflow.functions.dates import day_first_date
 from careflow.functions.text import plain_number
+from careflow.plans.cleaning import ADMISSION_ALIASES
 from careflow.sources.feed import headers, parse_cells, split_cells, with_headers
 
-# Canonical admission fields of feed files and their accepted header names, in priority order.
+# Canonical fields that feed files deliver, under the same accepted names as in admission extracts.
 FEED_FIELDS = {
-    "mrd_no": ("mrd_no",),
-    "d_o_a": ("d_o_a", "doa", "date_of_admission", "admission_date"),
-    "d_o_d": ("d_o_d", "dod", "date_of_discharge", "discharge_date"),
-    "age": ("age",),
-    "gender": ("gender",),
-    "type_of_admission_emergency_opd": ("type_of_admission_emergency_opd",),
-    "duration_of_stay": ("duration_of_stay", "duration"),
-    "outcome": ("outcome", "disposition"),
+    name: ADMISSION_ALIASES.get(name, (name,))
+    for name in (
+        "mrd_no", "d_o_a", "d_o_d", "age", "gender", "type_of_admission_emergency_opd", "duration_of_stay", "outcome",
+    )
 }
 
 CONFORMED_FEED_COLUMNS = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from careflow.plans import cleaning, feeds, merge
@@ -120,3 +121,34 @@ def test_merge_by_extract_matches_clean_and_is_idempotent(spark):
     assert first.select(cols).exceptAll(clean.select(cols)).count() == 0
     assert again.count() == clean.count() == 4
     assert again.where(F.col("patientid") == "1").first()["source_file"] == "e1"
+
+
+def test_merge_stopped_before_its_log_loses_nothing(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="careflow-merge-") + "/target"
+    raw = spark.createDataFrame([r for b in BATCHES for r in b], APPT_SCHEMA)
+    write = merge.write_table
+
+    def stop_at_log(frame, path, **options):
+        if "/log/" in path:
+            raise RuntimeError("stopped")
+        return write(frame, path, **options)
+
+    monkeypatch.setattr(merge, "write_table", stop_at_log)
+    with pytest.raises(RuntimeError):
+        merge.merge_extracts(spark, raw, root)
+    assert merge.read_target(spark, root).count() == 0
+    monkeypatch.setattr(merge, "write_table", write)
+    assert merge.merge_extracts(spark, raw, root).count() == cleaning.clean_appointments(raw).table.count() == 4
+
+
+def test_feed_files_in_parts_and_landed_twice(spark):
+    root = tempfile.mkdtemp(prefix="careflow-stream-")
+    landing, table, ckpt = f"{root}/landing", f"{root}/feeds", f"{root}/ckpt"
+    # A made-up feed file whose second half arrives later, without the header.
+    lines = [("f1", 1, "MRD No, DOA, DOD, Age, Gender, Outcome", at(3)), ("f1", 2, "1,1/1/2020,2/1/2020,30,M,DAMA", at(3)), ("f1", 3, "2,1/1/2020,4/1/2020,31,F,DAMA", at(3))]
+    land(spark, landing, lines[:2], 0, FEED_SCHEMA)
+    land(spark, landing, lines[:2], 1, FEED_SCHEMA)
+    assert ingest_feeds_continuously(spark, landing, table, ckpt, glob="*.parquet").count() == 1
+    land(spark, landing, lines[2:], 2, FEED_SCHEMA)
+    out = ingest_feeds_continuously(spark, landing, table, ckpt, glob="*.parquet")
+    assert sorted((r["line_no"], r["mrd_no"], r["final_los"]) for r in out.collect()) == [(2, "1", 1.0), (3, "2", 3.0)]
