@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.plans import cleaning, exports, feeds, los, no_show, occupancy, quality, star
+from careflow.plans import cleaning, exports, feeds, los, no_show, occupancy, quality, readmission, star
 from careflow.sources import manifest as manifest_source
 from careflow.session import checkpoint_dir, dataset_root, prepare
 
@@ -109,6 +109,11 @@ def conform_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _conformed(spark, data_dir)
 
 
+def readmission_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of discharges followed by another admission of the patient within 30 days, by admission type."""
+    return readmission.readmission_rates(_clean_adm(spark, data_dir))
+
+
 def admission_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid and quarantined admissions to separate tables; return the quarantine list."""
     clean = _clean_adm(spark, data_dir)
