@@ -9,13 +9,16 @@ read back, which also cuts the lineage for everything downstream.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.plans import cleaning, exports, feeds, los, no_show, occupancy, quality, readmission, star
+from careflow.plans import (
+    census_merge, cleaning, exports, feed_quarantine, feeds, los, no_show, occupancy, quality, readmission, star,
+)
 from careflow.sources import manifest as manifest_source
-from careflow.session import checkpoint_dir, dataset_root, prepare
+from careflow.session import dataset_root, output_root, prepare
 
 from careflow.sources.extracts import parse_csv_files, read_extract
 from careflow.sources.tables import read_table, table_exists, write_report, write_table
@@ -37,11 +40,12 @@ def _clean_adm(spark, data_dir) -> DataFrame:
 
 
 def _materialized(df: DataFrame) -> DataFrame:
-    """``df`` computed once into the cluster's checkpoint folder, for jobs that read it
-    several times: every branch then scans the stored rows instead of repeating
+    """``df`` computed once into the shared output folder, for jobs that read it several
+    times: every branch then scans only the columns it needs instead of repeating
     the deduplication shuffle, and the lineage is cut."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = f"{output_root(df.sparkSession)}/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def _conformed(spark, data_dir) -> DataFrame:
@@ -229,11 +233,6 @@ def approx_los_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------- star
 
 
-def _star(spark, data_dir) -> dict[str, DataFrame]:
-    appt, adm = _materialized(_clean_appt(spark, data_dir)), _materialized(_clean_adm(spark, data_dir))
-    return star.build_star(appt, adm)
-
-
 def dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_patient(_clean_appt(spark, data_dir), _clean_adm(spark, data_dir))
 
@@ -267,6 +266,12 @@ def fact_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_daily_census(_clean_adm(spark, data_dir))
 
 
+def star_incremental_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the months of admissions not loaded yet into the stored census; return it with each day's last change."""
+    path = f"{dataset_root(spark, data_dir)}/star/incremental_census"
+    return census_merge.merge_new_months(spark, _raw(spark, data_dir, "admissions"), path)
+
+
 def monthly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.monthly_occupancy(fact_daily_census(spark, data_dir))
 
@@ -302,7 +307,7 @@ def schema_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.orphan_keys(_star(spark, data_dir))
+    return star.orphan_keys(build_and_store_star(spark, data_dir))
 
 
 def raw_star_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,23 +363,25 @@ def approx_distinct_patients_monthly(spark: SparkSession, data_dir: str) -> Data
 # ------------------------------------------------------------------ quality
 
 
+def _before_and_after(spark, data_dir) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Raw and clean appointments, raw and clean admissions."""
+    appointments, admissions = _raw(spark, data_dir, "appointments"), _raw(spark, data_dir, "admissions")
+    return (
+        appointments, _materialized(cleaning.clean_appointments(appointments).table),
+        admissions, _materialized(cleaning.clean_admissions(admissions).table),
+    )
+
+
 def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before-and-after audit of both sources, written to the quality report."""
-    raw_appt, raw_adm = _raw(spark, data_dir, "appointments"), _raw(spark, data_dir, "admissions")
-    audit = quality.quality_audit(
-        raw_appt, cleaning.clean_appointments(raw_appt).table, raw_adm, cleaning.clean_admissions(raw_adm).table
-    )
+    audit = quality.quality_audit(*_before_and_after(spark, data_dir))
     root = dataset_root(spark, data_dir)
     write_report({"quality_audit": audit}, f"{root}/reports", "quality")
     return read_table(spark, f"{root}/reports/quality/quality_audit")
 
 
 def missingness_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw_appt, raw_adm = _raw(spark, data_dir, "appointments"), _raw(spark, data_dir, "admissions")
-    audit = quality.quality_audit(
-        raw_appt, cleaning.clean_appointments(raw_appt).table, raw_adm, cleaning.clean_admissions(raw_adm).table
-    )
-    return quality.missingness_matrix(audit)
+    return quality.missingness_matrix(quality.missing_audit(*_before_and_after(spark, data_dir)))
 
 
 def column_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,11 +444,11 @@ def no_show_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{root}/reports/no_show/coefficients")
 
 
-def _scored(spark, data_dir) -> DataFrame:
+def _scored(spark, data_dir, frame: no_show.ModelFrame | None = None) -> DataFrame:
     """Scores of every model row. The model rows and the split are stored first,
     so the iterative fit reads a table instead of recomputing the cleaning."""
     root = dataset_root(spark, data_dir)
-    frame = _model_frame(spark, data_dir)
+    frame = frame or _model_frame(spark, data_dir)
     write_table(frame.rows, f"{root}/model/no_show_rows")
     frame.rows = read_table(spark, f"{root}/model/no_show_rows")
     write_table(no_show.train_test_split(frame), f"{root}/model/no_show_split")
@@ -487,6 +494,12 @@ def feed_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def feed_quarantine_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the feed files of all units whose lines match their header; list the others as quarantined."""
+    lines = _raw(spark, data_dir, "feed_lines").unionByName(_raw(spark, data_dir, "partner_feed_lines"))
+    return feed_quarantine.ingest_sound_files(spark, lines, f"{dataset_root(spark, data_dir)}/feeds/sound")
+
+
 # ---------------------------------------------------------- ingest and export
 
 
@@ -565,6 +578,7 @@ def report_bundles(spark: SparkSession, data_dir: str) -> dict[str, dict[str, Da
             "waiting_days_histogram": no_show.waiting_days_histogram(appt),
             "model_rows_dropped": frame.dropped,
             "coefficients": no_show.coefficient_table(frame),
+            "evaluation": no_show.evaluation(_scored(spark, data_dir, frame)),
         },
         "star": {
             "schema_catalog": star.schema_catalog(stored_star),
@@ -614,7 +628,15 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Bumped whenever a stream's state or sink layout changes, so a new layout never
 # resumes from an incompatible checkpoint.
-STREAM_LAYOUT_VERSION = 1
+STREAM_LAYOUT_VERSION = 2
+
+
+def _arrivals(data_dir: str, name: str) -> str:
+    """A delivered table as the source of a stream: one file, or a folder that part files keep arriving in.
+
+    The bracket makes the path a pattern, which a stream needs to take a single file.
+    """
+    return f"{data_dir}/{name}.parque[t]"
 
 
 def _stream_paths(spark, data_dir, name):
@@ -628,7 +650,7 @@ def streaming_appointment_clean(spark: SparkSession, data_dir: str) -> DataFrame
 
     prepare(spark)
     sink, checkpoint = _stream_paths(spark, data_dir, "appointment_clean")
-    out = clean_appointments_continuously(spark, data_dir, sink, checkpoint, glob="appointments.parquet")
+    out = clean_appointments_continuously(spark, _arrivals(data_dir, "appointments"), sink, checkpoint)
     return out.select(
         "patientid", "appointmentid", "scheduledday", "appointmentday", "waitingdays", "no_show_flag",
         "neighbourhood", "extracted_at",
@@ -640,7 +662,7 @@ def streaming_no_show_by_neighbourhood(spark: SparkSession, data_dir: str) -> Da
 
     prepare(spark)
     table, checkpoint = _stream_paths(spark, data_dir, "no_show_by_neighbourhood")
-    return no_show_counts_continuously(spark, data_dir, table, checkpoint, glob="appointments.parquet")
+    return no_show_counts_continuously(spark, _arrivals(data_dir, "appointments"), table, checkpoint)
 
 
 def streaming_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -648,7 +670,7 @@ def streaming_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
     prepare(spark)
     table, checkpoint = _stream_paths(spark, data_dir, "daily_census")
-    return daily_census_continuously(spark, data_dir, table, checkpoint, glob="admissions.parquet")
+    return daily_census_continuously(spark, _arrivals(data_dir, "admissions"), table, checkpoint)
 
 
 def incremental_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -656,7 +678,7 @@ def incremental_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     prepare(spark)
     table, checkpoint = _stream_paths(spark, data_dir, "feed_ingest")
-    return ingest_feeds_continuously(spark, data_dir, table, checkpoint, glob="feed_lines.parquet")
+    return ingest_feeds_continuously(spark, _arrivals(data_dir, "feed_lines"), table, checkpoint)
 
 
 def appointment_merge_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:

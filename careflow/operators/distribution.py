@@ -30,6 +30,7 @@ def shared_bin_histogram(
     value: str,
     label: str,
     bins: int = 49,
+    weight: str | None = None,
 ) -> DataFrame:
     """Counts per ``label`` and bin on ``bins`` equal-width bins shared by all labels.
 
@@ -37,9 +38,10 @@ def shared_bin_histogram(
     ``lo + (k-1)w <= x < lo + kw`` with ``hi`` in the last bin, and all values in
     bin 1 when ``hi == lo``. Empty bins are returned with count 0 for every label
     present. The two global bounds are collected as scalars (one aggregate row);
-    the counts are a partial aggregate on ``(label, bin)``.
+    the counts are a partial aggregate on ``(label, bin)``. A row counts ``weight`` times
+    where that column is named.
     """
-    rows = df.where(F.col(value).isNotNull()).select(F.col(label).alias("label"), F.col(value).cast("double").alias("_x"))
+    rows = df.where(F.col(value).isNotNull()).select(F.col(label).alias("label"), F.col(value).cast("double").alias("_x"), (F.col(weight) if weight else F.lit(1)).alias("_n"))
     lo_value, hi_value = rows.agg(F.min("_x"), F.max("_x")).first()
     if lo_value is None:
         lo_value = hi_value = 0.0
@@ -49,7 +51,7 @@ def shared_bin_histogram(
     # Correct floating-point rounding so the stated inequalities hold exactly.
     fixed = F.when(x < lo + (guess - 1) * w, guess - 1).when(x >= lo + guess * w, guess + 1).otherwise(guess)
     bin_no = F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)) if width > 0 else F.lit(1)
-    counted = rows.groupBy("label", bin_no.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counted = rows.groupBy("label", bin_no.alias("bin")).agg(F.sum("_n").alias("count"))
     grid = rows.select("label").distinct().select(
         "label", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
     )

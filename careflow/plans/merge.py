@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from careflow.operators.dedup import first_by_key
 from careflow.plans.cleaning import APPOINTMENT_KEYS, APPOINTMENT_ORDER, appointment_values
 from careflow.sources.tables import write_table
-from careflow.streaming.feeds import read_ingested
+from careflow.streaming.common import batch_folder, read_batches
 
 TARGET_COLUMNS = (
     ("patientid", "string"),
@@ -64,18 +64,14 @@ def rows_to_insert(raw: DataFrame, target: DataFrame, merged_files: DataFrame) -
     return first.join(target.select(*APPOINTMENT_KEYS), list(APPOINTMENT_KEYS), "left_anti")
 
 
-def _commit_folder(commit: int) -> str:
-    return f"batch={commit:012d}"
-
-
 def read_target(spark: SparkSession, root: str) -> DataFrame:
     """Rows of all finished commits."""
-    done = {_commit_folder(r["commit_id"]) for r in read_merge_log(spark, root).select("commit_id").distinct().collect()}
-    return read_ingested(spark, f"{root}/rows", TARGET_SCHEMA, only=done)
+    done = {batch_folder(r["commit_id"]) for r in read_merge_log(spark, root).select("commit_id").distinct().collect()}
+    return read_batches(spark, f"{root}/rows", TARGET_SCHEMA, only=done)
 
 
 def read_merge_log(spark: SparkSession, root: str) -> DataFrame:
-    return read_ingested(spark, f"{root}/log", LOG_SCHEMA)
+    return read_batches(spark, f"{root}/log", LOG_SCHEMA)
 
 
 def merge_extracts(spark: SparkSession, raw: DataFrame, root: str, files_per_commit: int | None = None) -> DataFrame:
@@ -98,7 +94,7 @@ def merge_extracts(spark: SparkSession, raw: DataFrame, root: str, files_per_com
         chunk_files = pending if group is None else pending.where(F.col("file_rank").isin(group))
         chunk = raw.join(chunk_files.select("source_file"), "source_file", "left_semi")
         inserts = rows_to_insert(chunk, target, merged)
-        folder = _commit_folder(next_commit)
+        folder = batch_folder(next_commit)
         write_table(inserts.select(*[F.col(n).cast(t) for n, t in TARGET_COLUMNS]), f"{root}/rows/{folder}")
         write_table(
             chunk_files.select("source_file", "file_rank", F.lit(next_commit).cast("long").alias("commit_id")),

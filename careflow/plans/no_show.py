@@ -8,11 +8,14 @@ feature) and are collected to build the projection; rows never leave Spark.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import UnsupportedOperationException
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -22,6 +25,9 @@ from careflow.functions.codes import age_band
 from careflow.operators.binary_metrics import exact_auc, roc_points, threshold_metrics
 from careflow.operators.distribution import shared_bin_histogram
 from careflow.operators.sampling import stratified_split
+from careflow.session import checkpoint_dir
+
+log = logging.getLogger("careflow")
 
 NUMERIC_FEATURES = (
     "waitingdays",
@@ -38,6 +44,8 @@ CATEGORICAL_FEATURES = ("gender", "neighbourhood")
 ID_COLS = ("patientid", "appointmentid")
 WALD_Z = 1.959964
 NULL_LEVEL = "null"
+#: The solver that gives standard errors takes no more features than this.
+GLM_FEATURES = 4096
 
 
 def cohort_rates(clean: DataFrame) -> DataFrame:
@@ -57,11 +65,16 @@ def cohort_rates(clean: DataFrame) -> DataFrame:
 
 
 def waiting_days_histogram(clean: DataFrame, bins: int = 49) -> DataFrame:
-    """Waiting days for attended and missed visits on shared equal-width bins."""
+    """Waiting days for attended and missed visits on shared equal-width bins.
+
+    The visits are counted once per number of days; bounds and bins come from those counts.
+    """
     rows = clean.where(F.col("waitingdays").isNotNull()).select(
         "waitingdays", F.coalesce(F.col("no_show_flag"), F.lit(0.0)).alias("label")
     )
-    return shared_bin_histogram(rows, "waitingdays", "label", bins)
+    checkpoint_dir(clean.sparkSession)
+    counts = rows.groupBy("waitingdays", "label").agg(F.count(F.lit(1)).alias("visits")).checkpoint()
+    return shared_bin_histogram(counts, "waitingdays", "label", bins, weight="visits")
 
 
 @dataclass
@@ -122,12 +135,33 @@ def standardized(col: str, mean: float, std: float) -> Column:
     return (F.col(col).cast("double") - F.lit(mean)) / F.lit(std if std > 0 else 1.0)
 
 
-def level_name(column: str, level) -> str:
-    return f"{column}_{NULL_LEVEL if level is None else level}"
+def level_text(column: str) -> Column:
+    """Feature name of a row's level: column and value, ``null`` for a missing one."""
+    return F.concat(F.lit(f"{column}_"), F.coalesce(F.col(column), F.lit(NULL_LEVEL)))
 
 
-def indicator(column: str, level) -> Column:
-    return F.when(F.col(column).eqNullSafe(F.lit(level)), F.lit(1.0)).otherwise(F.lit(0.0))
+def sparse_features(rows: DataFrame, numeric: list[Column], levels: dict[str, list[str]]) -> DataFrame:
+    """``rows`` with ``features``: the numeric columns, then one indicator per level in ``levels``.
+
+    Indicators are sparse, so a row costs the same however many levels there are. A
+    level that is not listed has none.
+    """
+    rows = rows.withColumns({f"_x{i}": c for i, c in enumerate(numeric)})
+    inputs = [f"_x{i}" for i in range(len(numeric))]
+    for column, names in levels.items():
+        if names:
+            rows = StringIndexerModel.from_labels(
+                names, inputCol=f"_level_{column}", outputCol=f"_index_{column}", handleInvalid="keep"
+            ).transform(rows.withColumn(f"_level_{column}", level_text(column)))
+            encoder = OneHotEncoder(inputCol=f"_index_{column}", outputCol=f"_indicators_{column}", dropLast=True)
+            rows = encoder.fit(rows).transform(rows)
+            inputs.append(f"_indicators_{column}")
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+
+
+def warn_unless_converged(what: str, iterations: int, limit: int) -> None:
+    if iterations >= limit:
+        log.warning("%s stopped after %d iterations without converging", what, iterations)
 
 
 def design_matrix_long(frame: ModelFrame) -> DataFrame:
@@ -137,7 +171,7 @@ def design_matrix_long(frame: ModelFrame) -> DataFrame:
         F.struct(F.lit(c).alias("feature"), standardized(c, *stats[c]).alias("value")) for c in frame.numeric
     ] + [
         F.struct(
-            F.concat(F.lit(f"{c}_"), F.coalesce(F.col(c), F.lit(NULL_LEVEL))).alias("feature"), F.lit(1.0).alias("value")
+            level_text(c).alias("feature"), F.lit(1.0).alias("value")
         )
         for c in frame.categorical
     ]
@@ -145,9 +179,12 @@ def design_matrix_long(frame: ModelFrame) -> DataFrame:
 
 
 def level_counts(rows: DataFrame, column: str) -> list[tuple]:
-    """``(level, rows, min label, max label)`` per level of one categorical column."""
-    counted = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi"))
-    return [(r[column], r["n"], r["lo"], r["hi"]) for r in counted.collect()]
+    """``(level, feature name, rows, min label, max label)`` per level of one categorical column, by level."""
+    counted = rows.groupBy(column, level_text(column).alias("name")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi")
+    )
+    found = [(r[column], r["name"], r["n"], r["lo"], r["hi"]) for r in counted.collect()]
+    return sorted(found, key=lambda t: (t[0] is not None, t[0]) if t[0] is not None else (False, ""))
 
 
 def coefficient_table(frame: ModelFrame, max_iter: int = 100) -> DataFrame:
@@ -164,38 +201,36 @@ def coefficient_table(frame: ModelFrame, max_iter: int = 100) -> DataFrame:
     stats = numeric_stats(frame.rows, frame.numeric)
     fitted_numeric = [c for c in frame.numeric if stats[c][1] > 0]
     null_features: list[str] = [c for c in frame.numeric if stats[c][1] <= 0]
-    indicators: list[tuple[str, object]] = []
-    excluded = F.lit(False)
+    levels: dict[str, list[str]] = {}
+    fitted = frame.rows
     for c in frame.categorical:
-        levels = level_counts(frame.rows, c)
-        if not levels:
-            continue
-        baseline = sorted(levels, key=lambda t: (-t[1], "" if t[0] is None else t[0]))[0][0]
-        for level, _, lo, hi in sorted(levels, key=lambda t: ("" if t[0] is None else t[0])):
-            if level == baseline:
-                continue
-            if lo == hi:
-                null_features.append(level_name(c, level))
-                excluded = excluded | F.col(c).eqNullSafe(F.lit(level))
-            else:
-                indicators.append((c, level))
-    names = fitted_numeric + [level_name(c, lv) for c, lv in indicators]
-    design = frame.rows.where(~excluded).select(
-        F.col("label").cast("double").alias("label"),
-        *[standardized(c, *stats[c]).alias(f"_x{i}") for i, c in enumerate(fitted_numeric)],
-        *[indicator(c, lv).alias(f"_x{len(fitted_numeric) + j}") for j, (c, lv) in enumerate(indicators)],
-    )
-    assembled = VectorAssembler(inputCols=[f"_x{i}" for i in range(len(names))], outputCol="features").transform(design)
+        found = level_counts(frame.rows, c)
+        baseline = max(found, key=lambda t: t[2])[1] if found else None
+        separated = [name for _, name, _, lo, hi in found if name != baseline and lo == hi]
+        levels[c] = [name for _, name, _, lo, hi in found if name != baseline and lo != hi]
+        null_features += separated
+        if separated:
+            fitted = fitted.where(~level_text(c).isin(separated))
+    names = fitted_numeric + [name for found in levels.values() for name in found]
+    if len(names) > GLM_FEATURES:
+        raise ValueError(f"{len(names)} features; standard errors can be computed for up to {GLM_FEATURES}: group rare levels first")
     rows = []
     if names:
+        design = sparse_features(
+            fitted.withColumn("label", F.col("label").cast("double")), [standardized(c, *stats[c]) for c in fitted_numeric], levels
+        )
         glm = GeneralizedLinearRegression(
             family="binomial", link="logit", maxIter=max_iter, tol=1e-10, regParam=0.0, fitIntercept=True
         )
-        model = glm.fit(assembled)
+        model = glm.fit(design.select("label", "features"))
+        warn_unless_converged("the fit of the no-show coefficients", model.summary.numIterations, max_iter)
         coefs = [float(b) for b in model.coefficients]
         try:
             errors = [float(e) for e in model.summary.coefficientStandardErrors][: len(names)]
-        except Exception:  # the solver gives no standard errors on a singular design
+        except (Py4JJavaError, UnsupportedOperationException) as reason:
+            if "No Std. Error" not in str(reason):
+                raise
+            log.warning("the design is singular, so the no-show coefficients have no standard errors")
             errors = [None] * len(names)
         for name, b, se in zip(names, coefs, errors):
             ok = se is not None and math.isfinite(se)
@@ -225,17 +260,15 @@ def score_rows(frame: ModelFrame, split: DataFrame, max_iter: int = 200, tol: fl
     rows = frame.rows.join(split.select(*ID_COLS, "split"), on=list(ID_COLS), how="inner")
     train = rows.where(F.col("split") == "train")
     stats = numeric_stats(train, frame.numeric)
-    levels = [(c, lv) for c in frame.categorical for lv in sorted((t[0] for t in level_counts(train, c)), key=lambda v: "" if v is None else v)]
-    cols = [standardized(c, *stats[c]).alias(f"_x{i}") for i, c in enumerate(frame.numeric)] + [
-        indicator(c, lv).alias(f"_x{len(frame.numeric) + j}") for j, (c, lv) in enumerate(levels)
-    ]
-    n = len(cols)
-    prepared = rows.select(*ID_COLS, "split", F.col("label").cast("double").alias("label"), *cols)
-    assembled = VectorAssembler(inputCols=[f"_x{i}" for i in range(n)], outputCol="features").transform(prepared)
+    levels = {c: [t[1] for t in level_counts(train, c)] for c in frame.categorical}
+    assembled = sparse_features(
+        rows.withColumn("label", F.col("label").cast("double")), [standardized(c, *stats[c]) for c in frame.numeric], levels
+    ).select(*ID_COLS, "split", "label", "features")
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.0, standardization=False, tol=tol
     )
     model = lr.fit(assembled.where(F.col("split") == "train"))
+    warn_unless_converged("the fit of the no-show scores", model.summary.totalIterations, max_iter)
     scored = model.transform(assembled).select(
         *ID_COLS, "split", "label", vector_to_array("probability")[1].alias("score")
     )

@@ -6,6 +6,8 @@ are computed together, then unpivoted.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -45,32 +47,42 @@ def _long_metrics(dataset: str, stats: DataFrame, metrics: list[tuple[str, str]]
     )
 
 
-def audit_table(dataset: str, raw: DataFrame, clean: DataFrame, raw_keys: list[str] | None) -> DataFrame:
-    """Long rows ``Dataset, Metric, Value`` for one source: one aggregate per table, unioned."""
-    raw_stats = raw.agg(
-        F.count(F.lit(1)).alias("rows"),
-        duplicate_count(raw, raw_keys).alias("dups"),
-        *[F.count_if(_missing_cell(raw, c, True)).alias(f"m_{i}") for i, c in enumerate(raw.columns)],
-    ).select("rows", "dups", avg_missing_pct(raw, True).alias("missing"))
-    clean_stats = clean.agg(
-        F.count(F.lit(1)).alias("rows"),
-        duplicate_count(clean).alias("dups"),
-        *[F.count_if(_missing_cell(clean, c, False)).alias(f"m_{i}") for i, c in enumerate(clean.columns)],
-    ).select("rows", "dups", avg_missing_pct(clean).alias("missing"))
-    before = _long_metrics(
-        dataset, raw_stats, [("Rows_Raw", "rows"), ("Duplicates_Raw", "dups"), ("AvgMissing_BeforePct", "missing")]
-    )
-    after = _long_metrics(
-        dataset, clean_stats, [("Rows_Clean", "rows"), ("Duplicates_Clean", "dups"), ("AvgMissing_AfterPct", "missing")]
-    )
-    return before.unionByName(after)
+def missing_audit(raw_appointments, clean_appointments, raw_admissions, clean_admissions) -> DataFrame:
+    """Row counts and average missingness of both sources before and after cleaning; no table is shuffled."""
+    parts = [
+        _long_metrics(
+            dataset,
+            missing_counts(table, text_tokens).select("rows", avg_missing_pct(table, text_tokens).alias("missing")),
+            [(f"Rows_{stage}", "rows"), (f"AvgMissing_{when}Pct", "missing")],
+        )
+        for dataset, table, text_tokens, stage, when in (
+            ("Kaggle", raw_appointments, True, "Raw", "Before"),
+            ("Kaggle", clean_appointments, False, "Clean", "After"),
+            ("HDHI", raw_admissions, True, "Raw", "Before"),
+            ("HDHI", clean_admissions, False, "Clean", "After"),
+        )
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def duplicate_audit(raw_appointments, clean_appointments, raw_admissions, clean_admissions) -> DataFrame:
+    """Repeated rows of both sources before cleaning (appointments: repeated keys) and after."""
+    parts = [
+        _long_metrics(dataset, table.agg(duplicate_count(table, keys).alias("dups")), [(metric, "dups")])
+        for dataset, table, keys, metric in (
+            ("Kaggle", raw_appointments, ["patientid", "appointmentid"], "Duplicates_Raw"),
+            ("Kaggle", clean_appointments, None, "Duplicates_Clean"),
+            ("HDHI", raw_admissions, None, "Duplicates_Raw"),
+            ("HDHI", clean_admissions, None, "Duplicates_Clean"),
+        )
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def quality_audit(raw_appointments, clean_appointments, raw_admissions, clean_admissions) -> DataFrame:
-    """Audit both sources before and after cleaning, as one long table."""
-    appt = audit_table("Kaggle", raw_appointments, clean_appointments, ["patientid", "appointmentid"])
-    adm = audit_table("HDHI", raw_admissions, clean_admissions, None)
-    return appt.unionByName(adm)
+    """Audit both sources before and after cleaning, as one long table ``Dataset, Metric, Value``."""
+    tables = (raw_appointments, clean_appointments, raw_admissions, clean_admissions)
+    return missing_audit(*tables).unionByName(duplicate_audit(*tables))
 
 
 def missingness_matrix(audit: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _committed_versions(spark: SparkSession, path: str) -> list[str]:
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
     fs, root = _fs(spark, f"{path.rstrip('/')}/{VERSIONS}")
     if not fs.exists(root):
         return []
@@ -40,11 +40,11 @@ def _committed_versions(spark: SparkSession, path: str) -> list[str]:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return bool(_committed_versions(spark, path))
+    return bool(committed_versions(spark, path))
 
 
 def current_version_path(spark: SparkSession, path: str) -> str:
-    versions = _committed_versions(spark, path)
+    versions = committed_versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no committed table at {path}")
     return f"{path.rstrip('/')}/{VERSIONS}/{versions[-1]}"

@@ -3,13 +3,12 @@ running no-show counts per neighbourhood."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from careflow.plans.cleaning import APPOINTMENT_ORDER, appointment_values
-from careflow.streaming.common import BatchTable, parquet_stream, run_available
+from careflow.plans.cleaning import APPOINTMENT_KEYS, APPOINTMENT_ORDER, appointment_values
+from careflow.sources.tables import write_table
+from careflow.streaming.common import BatchTable, batch_folder, parquet_stream, read_batches, run_available
 
 STREAM_COLUMNS = (
     ("patientid", "string"),
@@ -24,46 +23,27 @@ STREAM_COLUMNS = (
     ("line_no", "long"),
 )
 OUTPUT_SCHEMA = ", ".join(f"{n} {t}" for n, t in STREAM_COLUMNS)
-STATE_SCHEMA = "seen boolean"
-
-
 OUTPUT_COLUMNS = [n for n, _ in STREAM_COLUMNS]
-ORDER = list(APPOINTMENT_ORDER)
-
-
-def _first_once(key, batches, state):
-    """Emit the first row (by delivery order) of a key the first time it is seen, never again."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for batch in batches:
-        if len(batch) == 0:
-            continue
-        if best is None and len(batch) == 1:
-            best = batch
-            continue
-        pool = batch if best is None else pd.concat([best, batch], ignore_index=True)
-        best = pool.sort_values(ORDER, kind="mergesort").head(1)
-    if best is None:
-        return
-    state.update((True,))
-    yield best[OUTPUT_COLUMNS]
 
 
 def first_rows_stream(stream: DataFrame) -> DataFrame:
-    """Clean a stream of raw appointment lines and keep each key's first row, once.
-
-    Key state (one flag per key) lives in the state store for the whole history,
-    so a copy arriving however late is never emitted again and no row is dropped
-    for lateness. Within a batch the earliest copy by (extracted_at, source_file,
-    line_no) wins; the source delivers batches in extraction order.
+    """Clean a stream of raw appointment lines and keep each key's first row, once. Run it in update mode.
+
+    The state holds each key's first row and the time of the micro-batch that brought
+    it, for the whole history. Update mode hands out every key that a batch mentions;
+    only those whose first row came with this very batch are new, so a copy arriving
+    however late is never emitted again and no row is dropped for lateness. Within a
+    batch the earliest copy by (extracted_at, source_file, line_no) wins; the source
+    delivers batches in extraction order. A replayed batch keeps its recorded time.
+    Batch times must not run backwards between restarts.
     """
     values = appointment_values(stream).select(*[F.col(n).cast(t).alias(n) for n, t in STREAM_COLUMNS])
-    return values.groupBy("patientid", "appointmentid").applyInPandasWithState(
-        _first_once, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    arrived = values.withColumn("_arrived", F.current_timestamp())
+    first = arrived.groupBy(*[F.col(k).alias(f"_{k}") for k in APPOINTMENT_KEYS]).agg(
+        F.min_by(F.struct(*OUTPUT_COLUMNS), F.struct("_arrived", *APPOINTMENT_ORDER)).alias("_first"),
+        F.min("_arrived").alias("_since"),
     )
+    return first.where(F.col("_since") == F.current_timestamp()).select("_first.*")
 
 
 def clean_appointments_continuously(
@@ -74,15 +54,19 @@ def clean_appointments_continuously(
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run the first-row stream over everything available into a Parquet sink; return the sink.
+    """Run the first-row stream over everything available; return the rows written so far.
 
-    Spark's file sink commits each batch in its log, so a restart neither loses
-    nor repeats rows.
+    Each batch is one committed folder under ``sink``. A batch replayed after a stop
+    writes a newer version of its folder, and readers take the newest, so a restart
+    neither loses nor repeats rows.
     """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_table(batch, f"{sink}/{batch_folder(batch_id)}")
+
     stream = parquet_stream(spark, source, glob, max_files_per_trigger)
-    writer = first_rows_stream(stream).writeStream.format("parquet").option("path", sink).outputMode("append")
-    run_available(writer, checkpoint)
-    return spark.read.parquet(sink)
+    run_available(first_rows_stream(stream).writeStream.foreachBatch(append).outputMode("update"), checkpoint)
+    return read_batches(spark, sink, OUTPUT_SCHEMA)
 
 
 def no_show_counts_continuously(
@@ -116,7 +100,7 @@ def no_show_counts_continuously(
         counts.replace(merged, batch_id)
 
     stream = parquet_stream(spark, source, glob, max_files_per_trigger)
-    writer = first_rows_stream(stream).writeStream.foreachBatch(update).outputMode("append")
+    writer = first_rows_stream(stream).writeStream.foreachBatch(update).outputMode("update")
     run_available(writer, checkpoint)
     return counts.current().select(
         "neighbourhood",

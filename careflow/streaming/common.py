@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.sources.tables import read_table, table_exists, write_table
+from careflow.sources.tables import committed_versions, read_table, table_exists, write_table
 
 
 def parquet_stream(
@@ -37,6 +37,28 @@ def run_available(writer, checkpoint: str, trigger_available_now: bool = True):
     return query
 
 
+def batch_folder(batch_id: int) -> str:
+    return f"batch={batch_id:012d}"
+
+
+def batch_paths(spark: SparkSession, root: str, only: set[str] | None = None) -> list[str]:
+    """The newest committed version of each batch folder under ``root``, or of those in ``only``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+    folders = [f"{root.rstrip('/')}/{n}" for n in names if n.startswith("batch=") and (only is None or n in only)]
+    versions = [(folder, committed_versions(spark, folder)) for folder in folders]
+    return [f"{folder}/_versions/{found[-1]}" for folder, found in versions if found]
+
+
+def read_batches(spark: SparkSession, root: str, schema: str, only: set[str] | None = None) -> DataFrame:
+    """Rows of all committed batches under ``root``, or of those in ``only``; a replayed batch counts once."""
+    paths = batch_paths(spark, root, only)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 class BatchTable:
     """A small table replaced atomically after each micro-batch, tagged with the batch id.
 

@@ -6,37 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.plans.feeds import conform_feed
-from careflow.sources.tables import _committed_versions, read_table, write_table
-from careflow.streaming.common import parquet_stream, run_available
+from careflow.sources.tables import read_table, write_table
+from careflow.streaming.common import batch_folder, parquet_stream, read_batches, run_available
 
 INGESTED_COLUMNS = ("file_name", "line_no", "mrd_no", "d_o_a", "d_o_d", "final_los", "outcome_norm")
 
 
-def _batch_paths(spark: SparkSession, root: str, only: set[str] | None = None) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch=") and (only is None or name in only):
-            folder = f"{root.rstrip('/')}/{name}"
-            versions = _committed_versions(spark, folder)
-            if versions:
-                out.append(f"{folder}/_versions/{versions[-1]}")
-    return sorted(out)
-
-
-def read_ingested(spark: SparkSession, root: str, schema: str, only: set[str] | None = None) -> DataFrame:
-    """The newest version of each committed batch under ``root``, or of those in ``only``."""
-    paths = _batch_paths(spark, root, only)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 ROW_SCHEMA = (
     "file_name string, line_no long, mrd_no string, d_o_a date, d_o_d date, final_los double, outcome_norm string"
 )
@@ -62,21 +37,21 @@ def ingest_feeds_continuously(
     rows_root, log_root = f"{table}/rows", f"{table}/log"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        earlier = {p for p in (f"batch={b:012d}" for b in range(batch_id))}
-        done = read_ingested(spark, rows_root, ROW_SCHEMA, only=earlier).select("file_name", "line_no")
+        earlier = {batch_folder(b) for b in range(batch_id)}
+        done = read_batches(spark, rows_root, ROW_SCHEMA, only=earlier).select("file_name", "line_no")
         landed = spark.read.schema(batch.schema).option("pathGlobFilter", glob or "*").parquet(source)
         fresh = landed.join(batch.select("file_name").distinct(), "file_name", "left_semi").dropDuplicates(["file_name", "line_no"])
         conformed = conform_feed(fresh).select(*INGESTED_COLUMNS).join(done, ["file_name", "line_no"], "left_anti")
-        write_table(conformed, f"{rows_root}/batch={batch_id:012d}")
-        stored = read_table(spark, f"{rows_root}/batch={batch_id:012d}")
+        write_table(conformed, f"{rows_root}/{batch_folder(batch_id)}")
+        stored = read_table(spark, f"{rows_root}/{batch_folder(batch_id)}")
         counts = stored.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
         files = fresh.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
         log = files.join(counts, "file_name", "left").select(
             "file_name", "received_at", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
             F.lit(int(batch_id)).cast("long").alias("batch_id"),
         )
-        write_table(log, f"{log_root}/batch={batch_id:012d}")
+        write_table(log, f"{log_root}/{batch_folder(batch_id)}")
 
     stream = parquet_stream(spark, source, glob, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(ingest), checkpoint)
-    return read_ingested(spark, rows_root, ROW_SCHEMA)
+    return read_batches(spark, rows_root, ROW_SCHEMA)
