@@ -8,8 +8,10 @@ on the full sets, and linked documents are grouped by union-find.
 
 Sets that are equal are one from the start, so thousands of copies cost one row
 each. A document is first compared with the first document of the buckets that it is
-in; groups that stay apart though they share a bucket are then compared through
-neighbours, in other orders each turn. No step holds a bucket's pairs.
+in, then with neighbours there, which is all of a bucket of up to four. What larger
+buckets leave is found by an exact join: two sets that are alike enough share one of
+their rarest shingles, so only groups that meet there are compared. No step holds a
+bucket's pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ _AT_ONCE = 1 << 17
 NEIGHBOURS = 3
 #: Documents of a bucket that are put in one order.
 PART = 1000
+#: Slots in which shingles are counted, to tell rare from common ones.
+SLOTS = 1 << 22
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,30 +161,95 @@ def _closest(buckets: DataFrame) -> DataFrame:
     return shared.groupBy(F.col("key").alias("b")).agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("a")).select("a", "b")
 
 
-def _apart(buckets: DataFrame, roots: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs of bucket neighbours that are in different groups, in an order that each turn draws anew.
-
-    Large buckets are dealt to parts of about ``PART`` documents, others anew each turn.
-    """
-    if roots is None:
-        buckets = buckets.withColumn("root", F.col("key"))
-    else:
-        buckets = buckets.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-    place = F.xxhash64("key", F.lit(turn))
-    dealt = buckets.withColumn("part", F.pmod(place, F.ceil(F.col("n") / PART))).withColumn("me", F.struct("key", "root"))
-    order = Window.partitionBy("band", "value", "part").orderBy(F.xxhash64("key", F.lit(-turn)), "key")
-    others = F.array(*(F.lag("me", n).over(order) for n in range(1, NEIGHBOURS + 1)))
+def _neighbours(buckets: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """Pairs of bucket neighbours that are in different groups; large buckets are dealt to parts of about ``PART``."""
+    dealt = _with_root(buckets, roots).withColumn("part", F.pmod(F.xxhash64("key"), F.ceil(F.col("n") / PART)))
+    order = Window.partitionBy("band", "value", "part").orderBy(F.xxhash64("key", F.lit(1)), "key")
+    others = F.array(*(F.lag(F.struct("key", "root"), n).over(order) for n in range(1, NEIGHBOURS + 1)))
     pairs = dealt.withColumn("others", others).select("key", "root", F.explode("others").alias("other")).where("other IS NOT NULL AND other.root <> root")
     return pairs.select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")).distinct()
 
 
-def group_near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, turns: int = 3) -> DataFrame:
+def _with_root(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
+    if roots is None:
+        return rows.withColumn("root", F.col("key"))
+    return rows.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+
+
+def _slots(elements: np.ndarray) -> np.ndarray:
+    return (mixed(elements) % np.uint64(SLOTS)).astype(np.int64)
+
+
+def _counted(size: int):
+    """How many sets have a shingle in each slot."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for texts in text_slices(batch["text"], lower=True):
+                np.add.at(counts, _slots(shingle_sets(texts, size)[0]), 1)
+        slot = np.flatnonzero(counts)
+        for start in range(0, len(slot), _AT_ONCE):
+            part = slot[start : start + _AT_ONCE]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], ["slot", "sets"])
+
+    return rows
+
+
+def _rarest(size: int, percent: int, counts: np.ndarray):
+    """The rarest shingles of each set, of which every set that is alike enough has one too.
+
+    ``rest`` is how many shingles of the set are left from there on. Shingles of a
+    single set are passed over.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch["text"], lower=True):
+                elements, bounds = shingle_sets(texts, size)
+                n = np.diff(bounds)
+                owner = np.repeat(np.arange(len(n)), n)
+                sets = counts[_slots(elements)]
+                order = np.lexsort((elements, sets, owner))
+                rest = bounds[owner + 1] - np.arange(len(owner))
+                keep = (100 * rest >= percent * n[owner]) & (sets[order] > 1)
+                owner, rest, shingle = owner[keep], rest[keep], elements[order][keep].view(np.int64)
+                own = batch.slice(texts.first_row, len(texts)).select(["key", "root"]).take(pa.array(owner))
+                yield pa.RecordBatch.from_arrays([pa.array(shingle), *own.columns, pa.array(n[owner]), pa.array(rest)], ["shingle", "key", "root", "n", "rest"])
+
+    return rows
+
+
+def _alike(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs of different groups (``root``) whose sets can share ``percent`` of their union.
+
+    Sets are sorted from their rarest shingle to their most common one. From the first
+    shingle that two sets share, the shorter rest bounds what they can have in common.
+    The smaller set needs the longer rest, so fewer of its shingles are looked up. A
+    shingle's largest group is only met by the others, never by itself.
+    """
+    counts = np.zeros(SLOTS, np.int32)
+    found = texts.select("text").mapInArrow(_counted(size), "slot long, sets long").groupBy("slot").agg(F.sum("sets").alias("sets")).toArrow()
+    counts[found["slot"].to_numpy()] = found["sets"].to_numpy().clip(max=np.iinfo(np.int32).max)
+    rare = stored(texts.mapInArrow(_rarest(size, percent, counts), "shingle long, key long, root long, n long, rest long"), "rarest")
+    looked_up = F.expr(f"{100 + percent} * rest >= {2 * percent} * n")
+    groups = rare.groupBy("shingle", "root").agg(F.count("*").alias("sets"), F.max(looked_up).alias("asks"))
+    met = groups.groupBy("shingle").agg(F.max_by("root", F.struct("sets", "root")).alias("main"), F.count("*").alias("groups"), F.max("asks").alias("asks"))
+    rows = stored(rare.join(met.where("groups > 1 AND asks").select("shingle", "main"), "shingle").withColumn("is_main", F.expr("root = main")).drop("main"), "rarest")
+    small = rows.where(looked_up).select("shingle", F.col("is_main").alias("others_only"), *(F.col(c).alias(f"a_{c}") for c in ("key", "root", "n", "rest")))
+    sides = F.when(F.col("is_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    large = rows.select("shingle", F.explode(sides).alias("others_only"), "key", "root", "n", "rest")
+    can = f"a_root <> root AND (a_n < n OR a_n = n AND a_key < key) AND {100 + percent} * least(a_rest, rest) >= {percent} * (a_n + n)"
+    pairs = small.hint("merge").join(large, ["shingle", "others_only"]).where(can)
+    return pairs.select(F.least("a_key", "key").alias("a"), F.greatest("a_key", "key").alias("b")).distinct()
+
+
+def group_near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles`` and ``root`` (smallest linked key) for ``documents`` of ``key`` and ``text``.
 
     Documents are linked if their sets of ``shingle`` words, lower-cased in A-Z, share
     at least ``percent`` of their union. Texts without words, null ones among them,
-    are linked with nothing. Keys must be unique and not null. ``turns`` is how often
-    buckets are searched again for links between groups; it ends early without news.
+    are linked with nothing. Keys must be unique and not null.
     """
     texts = documents.select("key", "text")
     described = stored(texts.mapInArrow(_described(shingle), "key long, n_shingles long, low long, high long, bands array<long>"), "signatures")
@@ -194,15 +263,13 @@ def group_near_duplicates(documents: DataFrame, shingle: int = 5, percent: int =
     named = lambda x: candidates.toDF(x, f"{x}_text")
     check = lambda pairs: stored(pairs.join(named("a"), "a").join(named("b"), "b").mapInArrow(_linked(shingle, percent), "a long, b long"), "links")
 
-    tested = stored(_closest(buckets), "pairs")
-    links = check(tested)
+    links = check(stored(_closest(buckets), "pairs"))
     roots = None if links.isEmpty() else components(links)
-    for turn in range(1, turns + 1):
-        pairs = stored(_apart(buckets, roots, turn).join(tested, ["a", "b"], "left_anti"), "pairs")
-        found = check(pairs)
-        if found.isEmpty():
-            break
-        tested, links = tested.union(pairs), links.union(found)
-        roots = components(links)
+    crowded = buckets.where(F.col("n") > NEIGHBOURS + 1).select("key").distinct()
+    for search in (lambda: _neighbours(buckets, roots), lambda: _alike(_with_root(candidates.join(crowded, "key"), roots), shingle, percent)):
+        found = check(stored(search(), "pairs"))
+        if not found.isEmpty():
+            links = links.union(found)
+            roots = components(links)
     heads = heads.withColumn("root", F.col("key")) if roots is None else heads.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     return described.select("key", *equal).join(heads.select(*equal, "root"), equal, "left").select("key", "n_shingles", F.coalesce("root", "key").alias("root"))

@@ -117,6 +117,15 @@ def test_near_duplicates(numbered):
     assert {r["key"]: (r["n_shingles"], r["root"]) for r in got} == {k: (len(sets[k]), root[k]) for k in sets}
 
 
+def test_near_duplicates_within_a_family_of_similar_texts(spark):
+    """Forms of one template are less alike than asked for, but each has one partner that is alike enough."""
+    form = " ".join(f"form{i}" for i in range(91))
+    own = lambda pair, copy: " ".join([*(f"pair{pair}x{i}" for i in range(3)), *(f"own{pair}x{copy}x{i}" for i in range(6))])
+    rows = [(1000 * copy + pair, f"{form} {own(pair, copy)}") for pair in range(400) for copy in (0, 1)]
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "key long, text string"), shingle=1, percent=85).collect()
+    assert {r["key"]: r["root"] for r in got} == {key: key % 1000 for key, _ in rows}
+
+
 def test_benchmark_windows_in_any_number_of_blocks(spark, documents):
     text = _texts()[0].upper()
     items = [(1, " ".join(text.split()[20:35])), (10, "Omega, one"), (2, "one"), (3, None), (4, "--"), (5, " ".join(text.split()[20:35]))]
