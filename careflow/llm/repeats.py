@@ -4,6 +4,9 @@ Every window is filed under its smallest gram, so equal windows meet under the s
 gram. Neighbouring windows with one smallest gram form a passage; most passages of
 copied text are equal as a whole and need one row each. Only where copies begin, end
 or differ do passages under one gram differ, and only those have to be compared.
+
+A common phrase can bring one gram very many different passages. Those of such a gram
+are not gathered in one place: each window is a row, and joins find the earlier ones.
 """
 
 from __future__ import annotations
@@ -17,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careflow.llm.stored import stored
-from careflow.llm.text_arrays import _BYTE_VALUES, Texts, covered, mixed, prefix_sums, span_prints, text_slices
+from careflow.llm.text_arrays import _BYTE_VALUES, Texts, covered, mixed, prefix_sums, span_prints, text_slices, window_prints
 
 Tokens = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
+#: Passages of a gram from which on they are compared by joins, and the share (one in so many) that is counted for it.
+CROWD, COUNTED = 1000, 16
 
 
 @dataclass
@@ -76,8 +81,11 @@ COPY, DIFFERENT = 0, 1
 _ROW = "gram long, content long, key long, start int, count int, known boolean, looped boolean"
 
 
-def _listed(tokens: Tokens, window: int, gram: int):
-    """All passages of the corpus. Those already met in the same slice are copies and need no comparison."""
+def _listed(tokens: Tokens, window: int, gram: int, crowded: np.ndarray, inside: bool = False):
+    """All passages of the corpus but those of ``crowded`` grams, or only those if ``inside``.
+
+    Passages already met in the same slice are copies and need no comparison; they are never ``inside``.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +98,8 @@ def _listed(tokens: Tokens, window: int, gram: int):
                 known[order[first]] = False
                 grams = np.where(known, mixed(keys.view(np.uint64) + found.start.view(np.uint64)), found.gram).view(np.int64)
                 columns = [grams, found.content.view(np.int64), keys, found.start.astype(np.int32), found.count.astype(np.int32), known, found.looped]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["gram", "content", "key", "start", "count", "known", "looped"])
+                asked = (np.isin(columns[0], crowded) & ~known) == inside
+                yield pa.RecordBatch.from_arrays([pa.array(c[asked]) for c in columns], ["gram", "content", "key", "start", "count", "known", "looped"])
 
     return rows
 
@@ -149,6 +158,51 @@ def _cut_out(tokens: Tokens, window: int):
     return rows
 
 
+def _crowded(listed: DataFrame) -> np.ndarray:
+    """Grams with more than about ``CROWD`` passages, estimated from a share of them."""
+    some = listed.where(f"NOT known AND pmod(xxhash64(key, start), {COUNTED}) = 0").groupBy("gram").count()
+    return some.where(F.col("count") * COUNTED > CROWD).select("gram").toArrow()["gram"].to_numpy()
+
+
+def _windows(tokens: Tokens, window: int):
+    """A row for each window of the passages that are asked for."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch["text"]):
+                values, bounds = tokens(texts)
+                prints = window_prints(_BYTE_VALUES[values] if values.dtype == np.uint8 else values, window)
+                asked = batch["asked"].slice(texts.first_row, len(texts))
+                start, count, gram = (asked.flatten().field(c).to_numpy() for c in ("start", "count", "gram"))
+                text = np.repeat(np.repeat(np.arange(len(texts)), asked.value_lengths().to_numpy()), count)
+                place = np.arange(len(text)) + np.repeat(start - np.cumsum(count) + count, count)
+                key = batch["key"].slice(texts.first_row, len(texts)).take(pa.array(text))
+                content = prints[bounds[text] + place].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(gram, count)), pa.array(content), key, pa.array(place.astype(np.int32))], ["gram", "content", "key", "start"])
+
+    return rows
+
+
+def _later(rows: DataFrame, first: DataFrame) -> DataFrame:
+    """``rows`` whose content also stands earlier.
+
+    ``first`` has to be stored: Spark splits a content with very many rows only if no
+    aggregate runs in the stage of the join.
+    """
+    return rows.join(first, ["gram", "content"]).where("key <> first.key OR start <> first.start")
+
+
+def _crowded_spans(texts: DataFrame, listed: DataFrame, tokens: Tokens, window: int) -> DataFrame:
+    """Repeated spans among the passages of crowded grams: whole copies, then equal windows of the others."""
+    listed = stored(listed.select("gram", "content", "key", "start", "count"), "crowded")
+    first = stored(listed.groupBy("gram", "content").agg(F.min(F.struct("key", "start", "count")).alias("first")), "first")
+    copies = _later(listed, first).select("key", "start", (F.col("start") + F.col("count") + window - 1).alias("end"))
+    asked = first.select("gram", "first.*").groupBy("key").agg(F.collect_list(F.struct("start", "count", "gram")).alias("asked"))
+    windows = stored(texts.join(asked, "key").mapInArrow(_windows(tokens, window), "gram long, content long, key long, start int"), "windows")
+    again = windows.groupBy("gram", "content").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return copies.union(_later(windows, stored(again, "again")).select("key", "start", (F.col("start") + window).alias("end")))
+
+
 def repeated_spans(documents: DataFrame, tokens: Tokens, window: int, gram: int, resolve) -> DataFrame:
     """``key``, ``start`` and ``end`` of token spans covered by windows that also start earlier.
 
@@ -158,14 +212,16 @@ def repeated_spans(documents: DataFrame, tokens: Tokens, window: int, gram: int,
     ``gram``, ``key`` and ``start`` with their ``tokens``. Spans may overlap.
     """
     texts = documents.select("key", "text")
-    listed = texts.mapInArrow(_listed(tokens, window, gram), _ROW)
-    ordered = listed.repartition("gram").sortWithinPartitions("gram", "key", "start")
+    listed = lambda *grams: texts.mapInArrow(_listed(tokens, window, gram, *grams), _ROW)
+    crowded = _crowded(listed(np.empty(0, np.int64)))
+    ordered = listed(crowded).repartition("gram").sortWithinPartitions("gram", "key", "start")
     found = stored(ordered.mapInArrow(_compared, "key long, start int, count int, gram long, kind int"), "passages")
     asked = found.where(F.col("kind") == DIFFERENT).groupBy("key").agg(F.collect_list(F.struct("start", "count", "gram")).alias("asked"))
     cut = texts.join(asked, "key").mapInArrow(_cut_out(tokens, window), "gram long, key long, start int, tokens binary")
     resolved = cut.repartition("gram").sortWithinPartitions("gram", "key", "start").mapInArrow(resolve, "key long, start int, end int")
     copies = found.where(F.col("kind") == COPY).select("key", "start", (F.col("start") + F.col("count") + window - 1).alias("end"))
-    return copies.union(resolved)
+    spans = copies.union(resolved)
+    return spans.union(_crowded_spans(texts, listed(crowded, True), tokens, window)) if len(crowded) else spans
 
 
 def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:

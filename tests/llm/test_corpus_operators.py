@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from careflow.llm import (
-    byte_dedup, decontamination, language, near_duplicates, passage_dedup, quality, segmentation, token_files, toxicity, web_archives,
+    byte_dedup, decontamination, language, near_duplicates, passage_dedup, quality, repeats, segmentation, token_files, toxicity, web_archives,
 )
 from careflow.llm.stored import keyed
 
@@ -80,6 +80,25 @@ def test_repeated_passages(numbered):
         assert (found["n_words"], found["n_removed"], found["kept_sha256"]) == (len(words), gone.sum(), hashlib.sha256(kept).hexdigest())
 
 
+def test_passages_around_a_common_phrase_are_not_gathered(spark, numbered, monkeypatch):
+    """With every gram taken for a crowded one, no group of passages reaches the code that holds it whole."""
+    monkeypatch.setattr(repeats, "CROWD", 0)
+    monkeypatch.setattr(repeats, "COUNTED", 1)
+
+    def nothing_held(batches):
+        for batch in batches:
+            assert not batch.num_rows
+        yield from ()
+
+    rows = _in_order(numbered)
+    for tokens, split, window, gram in ((passage_dedup._words, bytes.split, 20, 7), (byte_dedup._bytes, lambda b: b, 100, 32)):
+        covered = {r["key"]: set() for r in rows}
+        for r in repeats.repeated_spans(numbered, tokens, window, gram, nothing_held).collect():
+            covered[r["key"]].update(range(r["start"], r["end"]))
+        for row, (_, gone) in zip(rows, _brute_repeats([r["text"] for r in rows], split, window)):
+            assert covered[row["key"]] == set(np.flatnonzero(gone).tolist())
+
+
 def test_large_and_small_shards_agree():
     rng = np.random.default_rng(1)
     shard = [rng.integers(0, 2, rng.integers(20, 60)).astype(np.uint64) for _ in range(40)]
