@@ -267,8 +267,8 @@ def fact_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_incremental_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the months of admissions not loaded yet into the stored census; return it with each day's last change."""
-    path = f"{dataset_root(spark, data_dir)}/star/incremental_census"
+    """Merge the admissions not loaded yet into the stored census, by month; return it with each day's last change."""
+    path = f"{dataset_root(spark, data_dir)}/star/census_by_month"
     return census_merge.merge_new_months(spark, _raw(spark, data_dir, "admissions"), path)
 
 

@@ -2,9 +2,10 @@
 records changes only the days it touches.
 
 The stored census has one row per day. A batch brings one row per event day, so a
-merge costs as much as the calendar is long, however many stays lie behind it. The
-table is replaced atomically and carries the month it was loaded through, so a batch
-that was loaded before, also in a run that stopped afterwards, is skipped.
+merge costs as much as the calendar is long, however many stays lie behind it. Each
+day also keeps the net change that every month has brought it so far. A month that
+has grown since is completed by the difference, and one without news is skipped, also
+after a run that stopped halfway, as the table is replaced atomically.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from careflow.plans.cleaning import clean_admissions
 from careflow.session import checkpoint_dir
 from careflow.streaming.common import BatchTable
 
-CENSUS_SCHEMA = "date date, beds long, touched date"
+CENSUS_SCHEMA = "date date, beds long, touched date, merged map<int,bigint>"
 
 
 def month_number(moment: str):
@@ -31,39 +32,46 @@ def merge_month(census: DataFrame, flow: DataFrame, month: int) -> DataFrame:
 
     Days outside the stored calendar are added: before its first day there were no
     beds, after its last day the last total goes on. ``touched`` becomes the first of
-    ``month`` on days that are new or change (null for undated records), and stays
-    elsewhere. The window runs over one row per calendar day.
+    ``month`` on days that are new or change (null for undated records), unless a later
+    month changed them before, and stays elsewhere. ``merged`` adds up the net changes
+    by month. The window runs over one row per calendar day.
     """
-    days = census.select("date", "beds", "touched", F.lit(0).cast("long").alias("net")).unionByName(
+    days = census.select("date", "beds", "touched", "merged").unionByName(
         flow.select("date", "net"), allowMissingColumns=True
     )
     bounds = days.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).where("lo IS NOT NULL")
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("date"))
     merged = days.unionByName(calendar, allowMissingColumns=True).groupBy("date").agg(
-        F.max("beds").alias("stored"), F.max("touched").alias("touched"), F.coalesce(F.sum("net"), F.lit(0)).alias("net")
+        F.max("beds").alias("stored"), F.max("touched").alias("touched"), F.first("merged", ignorenulls=True).alias("merged"), F.sum("net").alias("net")
     )
     so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.coalesce(F.last("stored", ignorenulls=True).over(so_far), F.lit(0))
-    change = F.sum("net").over(so_far)
+    change = F.sum(F.coalesce("net", F.lit(0))).over(so_far)
+    earlier = F.coalesce("merged", F.expr("map()").cast("map<int,bigint>"))
+    total = F.col("net") + F.coalesce(F.try_element_at(earlier, F.lit(month)), F.lit(0))
+    others = F.map_filter(earlier, lambda m, _: m != month)
     this_month = F.to_date(F.lit(f"{month}01" if month else None), "yyyyMMdd")
     return merged.select(
         "date",
         (before + change).cast("long").alias("beds"),
-        F.when(F.col("stored").isNull() | (change != 0), this_month).otherwise(F.col("touched")).alias("touched"),
+        F.when(F.col("stored").isNull() | (change != 0), F.greatest("touched", this_month)).otherwise(F.col("touched")).alias("touched"),
+        F.when(F.col("net").isNull(), earlier).otherwise(F.map_concat(others, F.create_map(F.lit(month), total))).alias("merged"),
     )
 
 
 def merge_new_months(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
-    """Merges the months of ``raw`` admissions that the census at ``path`` lacks, oldest first; returns the census.
+    """Merges what the census at ``path`` lacks of all ``raw`` admissions, by month, oldest first; returns the census.
 
-    All new months are cleaned and reduced to changes per month and day in one pass.
-    Copies of a record share its extraction time, so cleaning finds them within a month.
+    The admissions are cleaned and reduced to changes per month and day in one pass;
+    only what differs from the changes merged before is merged.
     """
     stored = BatchTable(spark, path, CENSUS_SCHEMA)
-    new = raw.where(month_number("extracted_at") > stored.last_batch())
-    clean = clean_admissions(new).table.withColumn("month", month_number("extracted_at"))
+    clean = clean_admissions(raw).table.withColumn("month", month_number("extracted_at"))
     checkpoint_dir(spark)
-    flow = net_flow(daily_flow(clean, "d_o_a", "d_o_d", ["month"])).select("month", "date", "net").checkpoint()
+    now = net_flow(daily_flow(clean, "d_o_a", "d_o_d", ["month"])).select("month", "date", "net")
+    before = stored.current().select("date", F.explode("merged").alias("month", "old"))
+    news = now.join(before, ["month", "date"], "full").where("old IS NULL OR coalesce(net, 0) <> old")
+    flow = news.select("month", "date", F.expr("coalesce(net, 0) - coalesce(old, 0)").alias("net")).checkpoint()
     for month in sorted(r["month"] for r in flow.select("month").distinct().collect()):
         stored.replace(merge_month(stored.current(), flow.where(F.col("month") == month), month), month)
     return stored.current().select(

@@ -47,6 +47,16 @@ def test_census_merge_with_open_stays_earlier_days_and_gaps(spark):
     assert [r[2].month for r in census(merged)] == [3, 3, 3, 3, 3, 1, 2, 2]
 
 
+def test_census_merge_completes_a_month_that_has_grown(spark):
+    path = tempfile.mkdtemp(prefix="careflow-census-") + "/census"
+    rows = [stay(1, "1/1/2023", "3/1/2023", 1), stay(2, "2/1/2023", "5/1/2023", 2), stay(3, "2/1/2023", "4/1/2023", 2), stay(4, "1/1/2023", "7/1/2023", 1)]
+    for n in (1, 2, 3, 4, 4):
+        merged = census_merge.merge_new_months(spark, spark.createDataFrame(rows[:n], ADMISSIONS), path)
+    at_once = census_merge.merge_new_months(spark, spark.createDataFrame(rows, ADMISSIONS), path + "-at-once")
+    assert [r[1] for r in census(merged)] == [2, 4, 3, 2, 1, 1, 0]
+    assert [r[:2] for r in census(merged)] == [r[:2] for r in census(at_once)]
+
+
 def test_census_merge_equals_census_of_all_rows(spark, sf0001):
     assert same(jobs.fact_daily_census(spark, sf0001), jobs.star_incremental_census(spark, sf0001))
 
