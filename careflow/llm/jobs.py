@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import byte_dedup, decontamination, language, near_duplicates, passage_dedup, quality, segmentation, token_files, toxicity, web_archives
-from careflow.llm.stored import keyed, new_folder
+from careflow.llm import byte_dedup, decontamination, language, near_duplicates, passage_dedup, quality, segmentation, source_mix, token_files, toxicity, web_archives
+from careflow.llm.stored import keyed, new_folder, stored
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,3 +95,15 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without strings of bytes that stand earlier in the corpus."""
     cleaned = byte_dedup.remove_repeated_bytes(keyed(_table(spark, data_dir, "documents").select("doc_id", "text")))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def weighted_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, and the size and target of its source.
+
+    Sources weigh 5, 2, 1, repeating; the mix has half as many words again as all documents.
+    """
+    sizes = stored(source_mix.document_sizes(_table(spark, data_dir, "documents")), "document-sizes")
+    targets = source_mix.source_targets(sizes, source_mix.repeating_weights(sizes, [5, 2, 1]), share=1.5, most=2)
+    taken = source_mix.mix_sources(sizes, targets).groupBy("key").agg(F.sum("n_words").alias("taken"))
+    named = sizes.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).join(taken, "key", "left")
+    return named.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
