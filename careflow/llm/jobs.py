@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import byte_dedup, decontamination, language, near_duplicates, passage_dedup, quality, segmentation, source_mix, token_files, toxicity, web_archives
+from careflow.llm import byte_dedup, decontamination, language, lexical_search, near_duplicates, passage_dedup, quality, segmentation, source_mix, token_files, toxicity, web_archives
 from careflow.llm.stored import keyed, new_folder, stored
 
 
@@ -97,6 +97,11 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the text of every benchmark item."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def weighted_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes, and the size and target of its source.
 
