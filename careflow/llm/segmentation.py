@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 from careflow.llm.text_arrays import _BYTE_VALUES, Texts, mixed, prefix_sums, span_prints, text_slices
 
 SAMPLES = 2
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 512 << 10
 _WORD_BYTES = 256
-_KNOWN_WORDS = 300_000
+#: Bytes of new words whose lattices are built at once, and edges that are kept for later texts.
+_LEARNED_BYTES = 64 << 10
+_KNOWN_EDGES = 3_000_000
 #: Log chance of a byte that stands for itself, which happens only where no piece begins.
 _BYTE_WEIGHT = -25.0
 _LEAST_CHANCE = 1e-5
@@ -97,25 +99,23 @@ class Pieces:
         return cls(PrintTable(prints), np.array([known.get(s, -1) for s in starts], np.int32), weights, byte_ids, max(map(len, known)))
 
 
-def decode(ids: list[int], model_file: str) -> str:
-    """The text that a segmentation stands for."""
-    return sentencepiece.SentencePieceProcessor(model_file=model_file).decode(ids)
-
-
 @dataclass
 class Lattices:
     """Edges of all known words, by the place they leave, long pieces first.
 
     ``begin`` has each place's first edge, ``upto`` the chances of a place's edges up to
-    this one. Edges rarer than ``_LEAST_CHANCE`` are left out.
+    this one, ``others`` the chances of all but this one. Edges rarer than ``_LEAST_CHANCE`` are left out, but only in words that have
+    at least ``samples`` segmentations without them.
     """
 
     pieces: Pieces
+    samples: int = SAMPLES
     prints: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
     entry: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
     begin: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int32))
     upto: np.ndarray = field(default_factory=lambda: np.empty(0, np.float32))
     chance: np.ndarray = field(default_factory=lambda: np.empty(0, np.float32))
+    others: np.ndarray = field(default_factory=lambda: np.empty(0, np.float32))
     target: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
     piece: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
 
@@ -165,6 +165,14 @@ class Lattices:
                 value[a:b] = most + np.log(np.add.reduceat(spread, begin[a:b] - begin[a]))
         chance = np.exp(total - value[place])
         keep = chance >= _LEAST_CHANCE
+        paths = np.ones(len(at) + 1)
+        for a, b in zip(levels[:-1].tolist(), levels[1:].tolist()):
+            if a < b:
+                edges = slice(begin[a], begin[b])
+                paths[a:b] = np.add.reduceat(np.where(keep[edges], paths[target[edges]], 0), begin[a:b] - begin[a]).clip(max=self.samples)
+        word_of = np.empty(len(at), np.int64)
+        word_of[number] = word
+        keep |= (paths[number[first]] < self.samples)[word_of[place]]
         chance, place, target, piece = chance[keep], place[keep], target[keep], piece[keep]
         begin = np.r_[0, np.cumsum(np.bincount(place, minlength=len(at)))]
         upto = np.cumsum(chance)
@@ -172,6 +180,9 @@ class Lattices:
         whole = upto[begin[1:] - 1]
         chance, upto = chance / whole[place], upto / whole[place]
         upto[begin[1:] - 1] = 2.0
+        # Beside an edge that is almost certain, the small chances of the others are added up, as one minus its own would be 0.
+        rare = np.add.reduceat(np.where(chance > 0.5, 0, chance), begin[:-1])
+        others = np.where(chance > 0.5, rare[place], 1 - chance)
         places, edges = len(self.begin) - 1, len(self.chance)
         order = np.argsort(prints)
         into = np.searchsorted(self.prints, prints[order])
@@ -179,6 +190,7 @@ class Lattices:
         self.entry = np.insert(self.entry, into, (number[first] + places)[order])
         self.begin = np.r_[self.begin, (begin[1:] + edges).astype(np.int32)]
         self.upto, self.chance = np.r_[self.upto, upto.astype(np.float32)], np.r_[self.chance, chance.astype(np.float32)]
+        self.others = np.r_[self.others, others.astype(np.float32)]
         self.target = np.r_[self.target, np.where(target < 0, -1, target + places).astype(np.int32)]
         self.piece = np.r_[self.piece, piece.astype(np.int32)]
 
@@ -226,7 +238,7 @@ def _left_aside(log_chance: np.ndarray, rest: np.ndarray, before: float, top: fl
     prefix = before + np.cumsum(log_chance) - log_chance
     with np.errstate(divide="ignore", over="ignore"):
         place = prefix + np.log(rest)
-        return np.where(rest > 1e-12, -np.logaddexp(-top, np.log(-np.log(random)) - place), -np.inf)
+        return np.where(rest > 0, -np.logaddexp(-top, np.log(-np.log(random)) - place), -np.inf)
 
 
 def segment(texts: Texts, keys: np.ndarray, lattices: Lattices, samples: int) -> Iterator[tuple[int, int, np.ndarray, float, float]]:
@@ -245,13 +257,16 @@ def segment(texts: Texts, keys: np.ndarray, lattices: Lattices, samples: int) ->
     end, sums = np.r_[start[1:], len(data)][: len(start)], prefix_sums(_BYTE_VALUES[data])
     prints = span_prints(sums, start, end)
     codes, different = pd.factorize(prints)
-    if len(lattices.prints) > _KNOWN_WORDS:
-        lattices.__init__(lattices.pieces)
+    if len(lattices.chance) > _KNOWN_EDGES:
+        lattices.__init__(lattices.pieces, lattices.samples)
     new = np.flatnonzero(np.r_[lattices.prints, np.uint64(0)][np.searchsorted(lattices.prints, different)] != different)
     if len(new):
         first = np.empty(len(different), np.int64)
         first[codes[::-1]] = np.arange(len(codes))[::-1]
-        lattices.learn(data, start[first[new]], end[first[new]], sums, different[new])
+        low, high, names = start[first[new]], end[first[new]], different[new]
+        cuts = np.flatnonzero(np.diff(np.cumsum(high - low) // _LEARNED_BYTES)) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(new)]):
+            lattices.learn(data, low[a:b], high[a:b], sums, names[a:b])
     entry = lattices.entry[np.searchsorted(lattices.prints, different)][codes] if len(codes) else np.empty(0, np.int32)
     bounds = np.searchsorted(start, offsets)
     text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
@@ -289,9 +304,9 @@ def segment(texts: Texts, keys: np.ndarray, lattices: Lattices, samples: int) ->
                 rest = [*without, chosen]
             chance = lattices.chance[own]
             log_chance = np.log(chance)
-            left = 1 - chance
+            left = lattices.others[own]
             if rest is not None:
-                left[0] = max(0.0, 1 - lattices.chance[np.array(rest)].sum())
+                left[0] = lattices.chance[others[others != chosen]].sum()
             sums_before = before + np.cumsum(log_chance, dtype=np.float64) - log_chance
             n = max(1, int(np.searchsorted(-sums_before, _NEGLIGIBLE - before)))
             value = _left_aside(log_chance[:n], left[:n], before, top, uniform(seeds[t] + (np.arange(n, dtype=np.uint64) << np.uint64(8)) + np.uint64(3)))
@@ -313,13 +328,14 @@ def sample_segmentations(documents: DataFrame, model_file: str, samples: int = S
 
     Returns ``doc_id``, ``sample`` (from 0), ``piece_ids``, ``log_prob`` and
     ``inclusion``. Texts with fewer segmentations give all they have. Null and empty
-    texts have one, without pieces. Equal rows give equal samples; a missing id
+    texts have one, without pieces. Pieces never cross spaces, nor every 256th byte
+    of a run without spaces. Equal rows give equal samples; a missing id
     draws like 0. Other columns are ignored.
     """
     pieces = Pieces.load(model_file)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices = Lattices(pieces)
+        lattices = Lattices(pieces, samples)
         for batch in batches:
             for texts in text_slices(batch["text"], _SLICE_BYTES):
                 ids = batch["doc_id"].slice(texts.first_row, len(texts))
@@ -333,3 +349,14 @@ def sample_segmentations(documents: DataFrame, model_file: str, samples: int = S
                     yield pa.RecordBatch.from_arrays([ids.take(pa.array(text)), pa.array(sample, pa.int32()), lists, pa.array(total), pa.array(inclusion)], ["doc_id", "sample", "piece_ids", "log_prob", "inclusion"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, sample int, piece_ids array<int>, log_prob double, inclusion double")
+
+
+def decode_segmentations(samples: DataFrame, model_file: str) -> DataFrame:
+    """``samples`` with the ``text`` that its ``piece_ids`` stand for, in place of any column of that name; null for null."""
+
+    def texts(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        for ids in columns:
+            yield pd.Series([None if own is None else model.decode(list(map(int, own))) for own in ids], dtype="object")
+
+    return samples.withColumn("text", F.pandas_udf(texts, "string")("piece_ids"))
