@@ -1,34 +1,25 @@
 """No-show analysis: cohort rates, waiting-time histogram and a logistic model.
 
-The model uses MLlib. Numeric features are standardised with the population
-standard deviation; each categorical level becomes a 0/1 indicator column.
-Level lists and per-feature statistics are small values (one per level or
-feature) and are collected to build the projection; rows never leave Spark.
+Numeric features are standardised with the population standard deviation. The
+categorical column with the most levels, such as the clinic, may have any number of
+them: their effects stay in a table. Levels of the other columns become 0/1 features.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import UnsupportedOperationException
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careflow.functions.codes import age_band
 from careflow.operators.binary_metrics import exact_auc, roc_points, threshold_metrics
 from careflow.operators.distribution import shared_bin_histogram
+from careflow.operators.logistic import LogisticFit, fit_logistic, probability
 from careflow.operators.sampling import stratified_split
 from careflow.session import checkpoint_dir
 
-log = logging.getLogger("careflow")
-
 NUMERIC_FEATURES = (
     "waitingdays",
     "age",
@@ -44,8 +35,10 @@ CATEGORICAL_FEATURES = ("gender", "neighbourhood")
 ID_COLS = ("patientid", "appointmentid")
 WALD_Z = 1.959964
 NULL_LEVEL = "null"
-#: The solver that gives standard errors takes no more features than this.
-GLM_FEATURES = 4096
+#: Levels that the categorical columns beside the largest may have together.
+SMALL_LEVELS = 200
+#: Standard errors beyond this belong to estimates that have no finite value.
+LARGEST_ERROR = 100.0
 
 
 def cohort_rates(clean: DataFrame) -> DataFrame:
@@ -140,30 +133,6 @@ def level_text(column: str) -> Column:
     return F.concat(F.lit(f"{column}_"), F.coalesce(F.col(column), F.lit(NULL_LEVEL)))
 
 
-def sparse_features(rows: DataFrame, numeric: list[Column], levels: dict[str, list[str]]) -> DataFrame:
-    """``rows`` with ``features``: the numeric columns, then one indicator per level in ``levels``.
-
-    Indicators are sparse, so a row costs the same however many levels there are. A
-    level that is not listed has none.
-    """
-    rows = rows.withColumns({f"_x{i}": c for i, c in enumerate(numeric)})
-    inputs = [f"_x{i}" for i in range(len(numeric))]
-    for column, names in levels.items():
-        if names:
-            rows = StringIndexerModel.from_labels(
-                names, inputCol=f"_level_{column}", outputCol=f"_index_{column}", handleInvalid="keep"
-            ).transform(rows.withColumn(f"_level_{column}", level_text(column)))
-            encoder = OneHotEncoder(inputCol=f"_index_{column}", outputCol=f"_indicators_{column}", dropLast=True)
-            rows = encoder.fit(rows).transform(rows)
-            inputs.append(f"_indicators_{column}")
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-
-
-def warn_unless_converged(what: str, iterations: int, limit: int) -> None:
-    if iterations >= limit:
-        log.warning("%s stopped after %d iterations without converging", what, iterations)
-
-
 def design_matrix_long(frame: ModelFrame) -> DataFrame:
     """One row per model row and feature: standardised numerics, and indicators equal to 1."""
     stats = numeric_stats(frame.rows, frame.numeric)
@@ -178,100 +147,136 @@ def design_matrix_long(frame: ModelFrame) -> DataFrame:
     return frame.rows.select(*ID_COLS, F.inline(F.array(*entries)))
 
 
-def level_counts(rows: DataFrame, column: str) -> list[tuple]:
-    """``(level, feature name, rows, min label, max label)`` per level of one categorical column, by level."""
-    counted = rows.groupBy(column, level_text(column).alias("name")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi")
-    )
-    found = [(r[column], r["name"], r["n"], r["lo"], r["hi"]) for r in counted.collect()]
-    return sorted(found, key=lambda t: (t[0] is not None, t[0]) if t[0] is not None else (False, ""))
+@dataclass
+class NoShowModel:
+    """A fitted model of the missed visits.
 
+    ``cells`` counts the training rows and the missed ones by all combinations of levels. A level
+    whose rows share one label, apart from those of other such levels, has no finite effect:
+    ``certain`` names these levels of the small columns, with their label. ``base`` has the most
+    frequent level of every column, and ``small`` the other levels that have a feature each.
+    """
 
-def coefficient_table(frame: ModelFrame, max_iter: int = 100) -> DataFrame:
+    numeric: list[str]
+    stats: dict[str, tuple[float, float]]
+    large: str | None
+    base: dict[str, str]
+    small: dict[str, list[str]]
+    certain: dict[str, float]
+    cells: DataFrame
+    fit: LogisticFit
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``score``, the probability of a missed visit, and ``known``, whether all its levels were trained on.
+
+        A level that was not counts as the average of its column. A level whose training rows
+        share one label gives that label.
+        """
+        by_level = _by_level(self.cells, "level").select("level", F.when(F.col("missed") % F.col("n") == 0, F.col("missed") / F.col("n")).alias("sure"), "n")
+        effects = by_level.join(self.fit.levels.select("level", "effect"), "level", "left")
+        average = effects.agg(F.sum(F.col("n") * F.col("effect")) / F.sum(F.when(F.col("effect").isNotNull(), F.col("n")))).first()[0]
+        sure, known = F.col("sure"), F.col("n").isNotNull()
+        for column, names in self.small.items():
+            seen = {r[column]: r["n"] for r in _by_level(self.cells, column).collect()}
+            rows = rows.withColumns({_feature(name): F.when(level_text(column).isin(*seen), (level_text(column) == name).cast("double")).otherwise(
+                seen[name] / sum(seen.values())) for name in names})
+            known = known & level_text(column).isin(*seen)
+            for name, label in self.certain.items():
+                sure = F.when(level_text(column) == name, label).otherwise(sure)
+        placed = _with_numeric(rows, self.numeric, self.stats).withColumn("level", level_text(self.large) if self.large else F.lit(""))
+        logit = F.coalesce(F.col("effect"), F.lit(average), F.lit(0.0)) + self.fit.linear()
+        scored = placed.join(effects, "level", "left").withColumns({"score": F.coalesce(sure, probability(logit)), "known": known})
+        return scored.select(*[c for c in rows.columns if not c.startswith(_FEATURE)], "score", "known")
+
+
+_FEATURE = "feature_"
+
+
+def _feature(name: str) -> str:
+    """A column name that needs no quoting; column names are equal if only their case differs, levels are not."""
+    return _FEATURE + name.encode().hex()
+
+
+def _with_numeric(rows: DataFrame, numeric: list[str], stats: dict[str, tuple[float, float]]) -> DataFrame:
+    return rows.withColumns({_feature(c): standardized(c, *stats[c]) for c in numeric})
+
+
+def _by_level(cells: DataFrame, column: str) -> DataFrame:
+    return cells.groupBy(column).agg(F.sum("n").alias("n"), F.sum("missed").alias("missed"))
+
+
+def fit_no_show(rows: DataFrame, numeric: list[str], categorical: list[str]) -> NoShowModel:
+    """Fits the labels of ``rows`` by its features, at maximum likelihood."""
+    checkpoint_dir(rows.sparkSession)
+    stats = numeric_stats(rows, numeric)
+    fitted = [c for c in numeric if stats[c][1] > 0]
+    texts = rows.select("*", *[level_text(c).alias(f"level of {c}") for c in categorical])
+    sizes = texts.agg(F.lit(0), *[F.approx_count_distinct(f"level of {c}") for c in categorical]).first()[1:]
+    large = categorical[sizes.index(max(sizes))] if categorical else None
+    others = [c for c in categorical if c != large]
+    if sum(n for c, n in zip(categorical, sizes) if c != large) > SMALL_LEVELS:
+        raise ValueError(f"{', '.join(others)} have over {SMALL_LEVELS} levels beside those of {large}: group rare levels first")
+    leveled = texts.withColumn("level", F.col(f"level of {large}") if large else F.lit(""))
+    named = leveled.select("level", "label", *fitted, *[F.col(f"level of {c}").alias(c) for c in others])
+    cells = named.groupBy("level", *others).agg(F.count("label").alias("n"), F.sum("label").alias("missed")).checkpoint()
+    base = {c: _by_level(cells, c).orderBy(F.desc("n"), c).first() for c in ("level", *others)}
+    base = {c: r[c] if r else None for c, r in base.items()}
+
+    # Leaving out a level's rows can leave another level with one label only, so this goes on until none is left.
+    left, certain = cells, {}
+    while True:
+        mixed = _by_level(left, "level").where("missed > 0 AND missed < n").select("level")
+        left = left.join(mixed, "level", "left_semi")
+        counts = {c: {r[c]: (r["n"], r["missed"]) for r in _by_level(left, c).collect()} for c in others}
+        new = {(c, name): float(missed > 0) for c in others for name, (n, missed) in counts[c].items() if name != base[c] and missed in (0, n)}
+        if not new:
+            break
+        certain |= {name: label for (_, name), label in new.items()}
+        for c, name in new:
+            left = left.where(F.col(c) != name)
+    small = {c: sorted(name for name in counts[c] if name != base[c]) for c in others}
+    used = named.join(left.select("level", *others), ["level", *others], "left_semi")
+    indicators = {_feature(name): (F.col(c) == name).cast("double") for c in others for name in small[c]}
+    features = [_feature(c) for c in fitted] + list(indicators)
+    design = _with_numeric(used, fitted, stats).withColumns(indicators)
+    return NoShowModel(fitted, stats, large, base, small, certain, cells, fit_logistic(design, features))
+
+
+def coefficient_table(frame: ModelFrame) -> DataFrame:
     """Unpenalised logistic fit on all rows: coefficients, odds ratios and 95% Wald intervals.
 
-    One baseline level per categorical column is left out (its most frequent
-    level, ties to the first by code point). A non-baseline level whose rows
-    all share one label has no finite estimate: it gets null values and its
-    rows are left out of the fit, as does a numeric feature constant on all
-    rows. Standard errors come from the fitted model's inverse information
-    (iteratively reweighted least squares in ``GeneralizedLinearRegression``).
+    One baseline level per categorical column is left out (its most frequent level, ties
+    to the first by code point). Nulls stand for what has no finite estimate: a level whose
+    rows all share one label, whose rows are then left out of the fit; a numeric feature that
+    is constant or a combination of others; and all levels, if the baseline's rows share one label.
     """
-    spark = frame.rows.sparkSession
-    stats = numeric_stats(frame.rows, frame.numeric)
-    fitted_numeric = [c for c in frame.numeric if stats[c][1] > 0]
-    null_features: list[str] = [c for c in frame.numeric if stats[c][1] <= 0]
-    levels: dict[str, list[str]] = {}
-    fitted = frame.rows
-    for c in frame.categorical:
-        found = level_counts(frame.rows, c)
-        baseline = max(found, key=lambda t: t[2])[1] if found else None
-        separated = [name for _, name, _, lo, hi in found if name != baseline and lo == hi]
-        levels[c] = [name for _, name, _, lo, hi in found if name != baseline and lo != hi]
-        null_features += separated
-        if separated:
-            fitted = fitted.where(~level_text(c).isin(separated))
-    names = fitted_numeric + [name for found in levels.values() for name in found]
-    if len(names) > GLM_FEATURES:
-        raise ValueError(f"{len(names)} features; standard errors can be computed for up to {GLM_FEATURES}: group rare levels first")
-    rows = []
-    if names:
-        design = sparse_features(
-            fitted.withColumn("label", F.col("label").cast("double")), [standardized(c, *stats[c]) for c in fitted_numeric], levels
-        )
-        glm = GeneralizedLinearRegression(
-            family="binomial", link="logit", maxIter=max_iter, tol=1e-10, regParam=0.0, fitIntercept=True
+    model = fit_no_show(frame.rows, frame.numeric, frame.categorical)
+    fit = model.fit
+    found = {f: (float(b), math.sqrt(v)) for f, b, v in zip(fit.features, fit.coefficients, fit.covariance.diagonal()) if v <= LARGEST_ERROR**2}
+    small = [r[c] for c in model.small for r in _by_level(model.cells, c).collect() if r[c] != model.base[c]]
+    rows = [(name, *found.get(_feature(name), (None, None))) for name in [*frame.numeric, *small]]
+    table = frame.rows.sparkSession.createDataFrame(rows, "feature string, coef_logit double, std_error double")
+    if model.large:
+        base = fit.levels.where(F.col("level") == model.base["level"]).first()
+        estimates = fit.levels.where(F.lit(base is not None)).select(
+            "level", (F.col("effect") - (base["effect"] if base else 0.0)).alias("coef_logit"),
+            F.sqrt(fit.contrast_variance(F.col("lean"), F.col("weight"), base["lean"] if base else [], base["weight"] if base else 1.0)).alias("std_error"),
         )
-        model = glm.fit(design.select("label", "features"))
-        warn_unless_converged("the fit of the no-show coefficients", model.summary.numIterations, max_iter)
-        coefs = [float(b) for b in model.coefficients]
-        try:
-            errors = [float(e) for e in model.summary.coefficientStandardErrors][: len(names)]
-        except (Py4JJavaError, UnsupportedOperationException) as reason:
-            if "No Std. Error" not in str(reason):
-                raise
-            log.warning("the design is singular, so the no-show coefficients have no standard errors")
-            errors = [None] * len(names)
-        for name, b, se in zip(names, coefs, errors):
-            ok = se is not None and math.isfinite(se)
-            rows.append(
-                (
-                    name,
-                    float(b),
-                    math.exp(b),
-                    float(se) if ok else None,
-                    b - WALD_Z * se if ok else None,
-                    b + WALD_Z * se if ok else None,
-                )
-            )
-    rows += [(name, None, None, None, None, None) for name in null_features]
-    return spark.createDataFrame(
-        rows,
-        "feature string, coef_logit double, odds_ratio double, std_error double, ci_low double, ci_high double",
+        levels = model.cells.select("level").distinct().where(F.col("level") != model.base["level"])
+        table = table.unionByName(levels.join(estimates, "level", "left").withColumnRenamed("level", "feature"))
+    half = WALD_Z * F.col("std_error")
+    return table.select(
+        "feature", "coef_logit", F.exp("coef_logit").alias("odds_ratio"), "std_error",
+        (F.col("coef_logit") - half).alias("ci_low"), (F.col("coef_logit") + half).alias("ci_high"),
     )
 
 
-def score_rows(frame: ModelFrame, split: DataFrame, max_iter: int = 200, tol: float = 1e-7) -> DataFrame:
-    """Fit on the train split and score every model row.
-
-    Numerics are standardised with train statistics and each train level gets
-    an indicator; levels unseen in train give all-zero indicators.
-    """
+def score_rows(frame: ModelFrame, split: DataFrame) -> DataFrame:
+    """Fit on the train split and score every model row."""
+    checkpoint_dir(frame.rows.sparkSession)
     rows = frame.rows.join(split.select(*ID_COLS, "split"), on=list(ID_COLS), how="inner")
-    train = rows.where(F.col("split") == "train")
-    stats = numeric_stats(train, frame.numeric)
-    levels = {c: [t[1] for t in level_counts(train, c)] for c in frame.categorical}
-    assembled = sparse_features(
-        rows.withColumn("label", F.col("label").cast("double")), [standardized(c, *stats[c]) for c in frame.numeric], levels
-    ).select(*ID_COLS, "split", "label", "features")
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.0, standardization=False, tol=tol
-    )
-    model = lr.fit(assembled.where(F.col("split") == "train"))
-    warn_unless_converged("the fit of the no-show scores", model.summary.totalIterations, max_iter)
-    scored = model.transform(assembled).select(
-        *ID_COLS, "split", "label", vector_to_array("probability")[1].alias("score")
-    )
+    model = fit_no_show(rows.where(F.col("split") == "train"), frame.numeric, frame.categorical)
+    scored = model.score(rows).select(*ID_COLS, "split", F.col("label").cast("double").alias("label"), "score")
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0).cast("int"))
 
 
