@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.plans import (
-    census_merge, cleaning, exports, feed_quarantine, feeds, los, no_show, occupancy, quality, readmission, star,
+    census_merge, cleaning, double_counts, exports, feed_quarantine, feeds, los, no_show, occupancy, quality, readmission, star,
 )
 from careflow.sources import manifest as manifest_source
 from careflow.session import dataset_root, output_root, prepare
@@ -266,6 +266,11 @@ def fact_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_daily_census(_clean_adm(spark, data_dir))
 
 
+def census_double_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupied beds per day that are counted for patients who already occupy one."""
+    return double_counts.census_double_counts(_clean_adm(spark, data_dir))
+
+
 def star_incremental_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the admissions not loaded yet into the stored census, by month; return it with each day's last change."""
     path = f"{dataset_root(spark, data_dir)}/star/census_by_month"
@@ -469,6 +474,30 @@ def no_show_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{root}/reports/no_show/evaluation")
 
 
+def no_show_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three sheets of the no-show report; one row per sheet with its rows, as read back."""
+    clean = _materialized(_clean_appt(spark, data_dir))
+    frame = no_show.model_frame(clean)
+    metrics = no_show.evaluation(_scored(spark, data_dir, frame)).where("scope = 'all'")
+    sheets = {
+        "Coefficients_OR_CI": no_show.coefficient_table(frame),
+        "Threshold_Metrics": metrics.unpivot([], ["accuracy", "precision", "recall"], "metric", "value"),
+        "NoShow_By_Cohort": no_show.cohort_rates(clean),
+    }
+    written = write_report(sheets, f"{dataset_root(spark, data_dir)}/reports", "no_show_report")
+    return spark.createDataFrame([(sheet, rows) for _, sheet, rows in written], "sheet string, rows long")
+
+
+def no_show_forecast_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missed visits to expect per clinic on the latest 14 days, by a model of the visits before."""
+    return no_show.forecast_by_clinic(_materialized(_clean_appt(spark, data_dir)))
+
+
+def no_show_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far later corrections of the status would move the monthly no-show rate."""
+    return cleaning.no_show_restatement(_raw(spark, data_dir, "appointments"))
+
+
 def no_show_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return no_show.roc_curve(_scored(spark, data_dir))
 
@@ -552,9 +581,12 @@ def artifact_manifest(spark: SparkSession, data_dir: str, run_id: str | None = N
 # ------------------------------------------------------------- report bundles
 
 
-def report_bundles(spark: SparkSession, data_dir: str) -> dict[str, dict[str, DataFrame]]:
-    """The five report groups as named bundles of lazily built tables."""
-    appt, adm = stored_clean_tables(spark, data_dir, refresh=False)
+def report_bundles(spark: SparkSession, data_dir: str, refresh: bool = True) -> dict[str, dict[str, DataFrame]]:
+    """The five report groups as named bundles of lazily built tables.
+
+    Unless ``refresh`` is False, the delivered tables are cleaned again and stored tables of earlier runs are not used.
+    """
+    appt, adm = stored_clean_tables(spark, data_dir, refresh)
     raw_appt, raw_adm = _raw(spark, data_dir, "appointments"), _raw(spark, data_dir, "admissions")
     audit = quality.quality_audit(raw_appt, appt, raw_adm, adm)
     tables = {"appointments": appt, "admissions": adm}
@@ -563,9 +595,8 @@ def report_bundles(spark: SparkSession, data_dir: str) -> dict[str, dict[str, Da
     valid = cleaning.valid_stays(conformed)
     series = occupancy.occupancy_series(conformed)
     star_root = f"{dataset_root(spark, data_dir)}/star"
-    stored_star = {n: read_table(spark, f"{star_root}/{n}") for n in star.STAR_TABLES} if all(
-        table_exists(spark, f"{star_root}/{n}") for n in star.STAR_TABLES
-    ) else star.build_star(appt, adm)
+    usable = not refresh and all(table_exists(spark, f"{star_root}/{n}") for n in star.STAR_TABLES)
+    stored_star = {n: read_table(spark, f"{star_root}/{n}") for n in star.STAR_TABLES} if usable else star.build_star(appt, adm)
     return {
         "quality": {
             "quality_audit": audit,
@@ -599,11 +630,11 @@ def report_bundles(spark: SparkSession, data_dir: str) -> dict[str, dict[str, Da
     }
 
 
-def report_bundle_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every report group as a folder of tables; one row per sheet with its rows."""
+def report_bundle_export(spark: SparkSession, data_dir: str, refresh: bool = True) -> DataFrame:
+    """Write every report group as a folder of tables, from the tables as delivered now; one row per sheet with its rows."""
     root = f"{dataset_root(spark, data_dir)}/reports"
     written = []
-    for report, bundle in report_bundles(spark, data_dir).items():
+    for report, bundle in report_bundles(spark, data_dir, refresh).items():
         written += write_report(bundle, root, report)
     return spark.createDataFrame(written, "report string, sheet string, rows long")
 
@@ -617,7 +648,7 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     steps += [("clean", "clean_appointments", appointments.count()), ("clean", "clean_admissions", admissions.count())]
     for name, frame in build_and_store_star(spark, data_dir, refresh_clean=False).items():
         steps.append(("star", name, frame.count()))
-    for row in report_bundle_export(spark, data_dir).collect():
+    for row in report_bundle_export(spark, data_dir, refresh=False).collect():
         steps.append((f"report:{row['report']}", row["sheet"], row["rows"]))
     steps.append(("provenance", "manifest", artifact_manifest(spark, data_dir).count()))
     return spark.createDataFrame(steps, "step string, output string, rows long")

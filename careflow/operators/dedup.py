@@ -32,7 +32,16 @@ def drop_repeated_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """128 bits that stand for a row's values; nulls are told from absent values."""
+    cols = [F.col(c) for c in columns]
+    nulls = F.array(*[c.isNull() for c in cols])
+    return F.struct(F.xxhash64(*cols, nulls), F.xxhash64(nulls, *cols))
+
+
 def duplicate_count(df: DataFrame, keys: Sequence[str] | None = None) -> Column:
-    """Aggregate expression: rows beyond the first per key (or per whole row); nulls compare equal."""
-    cols = list(keys) if keys else df.columns
-    return F.count(F.lit(1)) - F.count_distinct(F.struct(*[F.col(c) for c in cols]))
+    """Aggregate expression: rows beyond the first per key (or per whole row); nulls compare equal.
+
+    Digests are compared instead of the values, so wide rows are not shuffled.
+    """
+    return F.count(F.lit(1)) - F.count_distinct(row_digest(list(keys) if keys else df.columns))

@@ -18,6 +18,7 @@ from careflow.functions.dates import (
     ISO_DATE_PATTERN,
     day_first_date,
     iso_timestamp,
+    utc_day,
     whole_days_between,
 )
 from careflow.functions.text import plain_number
@@ -125,6 +126,28 @@ def clean_appointments(raw: DataFrame) -> CleanResult:
     return CleanResult(table=table, input_rows=delivered)
 
 
+def no_show_restatement(raw: DataFrame) -> DataFrame:
+    """Monthly no-show rates by the first delivered status of each visit, which the cleaning keeps, and by the latest.
+
+    Per month of the first delivered visit day (null has its own row): ``month_start, appointments,
+    missed_first, missed_latest, changed, rate_first, rate_latest``. A status that is not "Yes" counts as
+    attended. Both rows of a visit come from one aggregate, combined before the shuffle.
+    """
+    delivered = standardize_columns(raw)
+    order = F.struct(*appointment_order(delivered))
+    ends = delivered.groupBy(*APPOINTMENT_KEYS).agg(
+        F.min_by(F.struct("appointmentday", "no_show"), order).alias("first"), F.max_by(F.struct("no_show"), order).alias("latest")
+    )
+    missed = lambda status: F.coalesce(yes_no_flag(status) == 1, F.lit(False))
+    day = utc_day(iso_timestamp(F.col("first.appointmentday").cast("string")))
+    visits = ends.select(F.trunc(day, "month").alias("month_start"), missed(F.col("first.no_show")).alias("first"), missed(F.col("latest.no_show")).alias("latest"))
+    counts = visits.groupBy("month_start").agg(
+        F.count("*").alias("appointments"), F.count_if("first").alias("missed_first"), F.count_if("latest").alias("missed_latest"),
+        F.count_if(F.col("first") != F.col("latest")).alias("changed"),
+    )
+    return counts.select("*", *[(F.col(f"missed_{end}") / F.col("appointments")).alias(f"rate_{end}") for end in ("first", "latest")])
+
+
 # ------------------------------------------------------------------ admissions
 
 
@@ -162,23 +185,14 @@ def admission_values(raw: DataFrame) -> DataFrame:
     )
 
 
-ADMISSION_PARSED = ("d_o_a", "d_o_d", "age", "gender")
-
-
 def clean_admissions(raw: DataFrame) -> CleanResult:
     """Clean admissions: value rules, then rows equal in every column kept once.
 
-    Rows equal after cleaning are also equal in every column the cleaning
-    passes through unchanged, so the rows are hash-partitioned on those columns
-    first. The value rules then run after that shuffle, in parallel, and the
-    deduplication needs no second shuffle: Spark accepts the partitioning on a
-    subset of the compared columns as already clustered.
+    The value rules run where the rows are read, so copies are combined before the one
+    shuffle: an admission delivered very often costs one row per task.
     """
     delivered = resolve_aliases(standardize_columns(raw), ADMISSION_ALIASES).drop(*SCAN_ORDER)
-    unchanged = [c for c in delivered.columns if c not in ADMISSION_PARSED]
-    spread = delivered.repartition(*unchanged) if unchanged else delivered
-    values = admission_values(spread)
-    return CleanResult(table=drop_repeated_rows(values), input_rows=delivered)
+    return CleanResult(table=drop_repeated_rows(admission_values(delivered)), input_rows=delivered)
 
 
 CONFORMED_ADMISSION_COLUMNS = (

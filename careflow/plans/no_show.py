@@ -7,6 +7,7 @@ them: their effects stay in a table. Levels of the other columns become 0/1 feat
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careflow.functions.codes import age_band
+from careflow.functions.dates import utc_day
 from careflow.operators.binary_metrics import exact_auc, roc_points, threshold_metrics
 from careflow.operators.distribution import shared_bin_histogram
 from careflow.operators.logistic import LogisticFit, fit_logistic, probability
@@ -280,6 +282,29 @@ def score_rows(frame: ModelFrame, split: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0).cast("int"))
 
 
+def forecast_by_clinic(clean: DataFrame, days: int = 14) -> DataFrame:
+    """Expected missed visits per clinic on each of the last ``days`` days, by a model of the visits before them.
+
+    Returns ``visit_day, neighbourhood, appointments, scored, expected_no_shows``. A visit is scored if no
+    numeric feature is missing and the model knows its gender and clinic; the statuses of the
+    forecast days are not used. Without any visit day the result is empty.
+    """
+    dated = clean.withColumn("visit_day", utc_day(F.col("appointmentday")))
+    last = dated.agg(F.max("visit_day")).first()[0] or dt.date.min + dt.timedelta(days)
+    begin = last - dt.timedelta(days - 1)
+    frame = model_frame(dated.where(F.col("visit_day") < begin))
+    ahead = dated.where(F.col("visit_day") >= begin).select("visit_day", *frame.numeric, *frame.categorical)
+    model = fit_no_show(frame.rows, frame.numeric, frame.categorical)
+    complete = F.lit(True)
+    for c in frame.numeric:
+        complete = complete & F.col(c).isNotNull()
+    usable = model.score(ahead).withColumn("usable", complete & F.col("known"))
+    return usable.groupBy("visit_day", "neighbourhood").agg(
+        F.count("*").alias("appointments"), F.count_if("usable").alias("scored"),
+        F.coalesce(F.sum(F.when(F.col("usable"), F.col("score"))), F.lit(0.0)).alias("expected_no_shows"),
+    )
+
+
 def evaluation(scored: DataFrame) -> DataFrame:
     """Confusion counts, accuracy, precision, recall and exact AUC on the test split and on all rows."""
     parts = []

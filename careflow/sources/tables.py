@@ -4,8 +4,9 @@
 table path; Spark's output committer writes ``_SUCCESS`` only after every task
 has committed, and readers pick the newest version that has it. A reader thus
 sees either the previous table or the new one, never a half-written one, and a
-rerun replaces the table instead of appending to it. Earlier versions are left
-in place for whoever manages the storage.
+rerun replaces the table instead of appending to it. A job that keeps rewriting a
+table removes its own earlier versions, once readers had time to finish with them;
+versions of other runs are left to whoever manages the storage.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 VERSIONS = "_versions"
+#: How long a replaced version stays for those who still read it.
+KEEP_SECONDS = 3600.0
+#: Versions written by this process: folder and when it was replaced, by table path, oldest first.
+_own_versions: dict[str, list[list]] = {}
 #: Outer spaces stay, and a missing value is told from empty text.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N"}
 
@@ -69,9 +74,21 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
+    _remove_replaced(spark, path.rstrip("/"), target)
     return target
 
 
+def _remove_replaced(spark: SparkSession, path: str, target: str) -> None:
+    """Notes that ``target`` is now the table, and removes this run's versions that were replaced long enough ago."""
+    own, now = _own_versions.setdefault(path, []), time.monotonic()
+    if own:
+        own[-1][1] = now
+    own.append([target, None])
+    while own[0][1] is not None and own[0][1] <= now - KEEP_SECONDS:
+        fs, folder = _fs(spark, own.pop(0)[0])
+        fs.delete(folder, True)
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """The newest committed version of the table at ``path``."""
     reader = spark.read.format(fmt)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from careflow import jobs
 from careflow.plans import census_merge, feed_quarantine
-from careflow.sources.tables import read_table
+from careflow.sources import tables
+from careflow.sources.tables import committed_versions, read_table, write_table
 
 ADMISSIONS = "sno long, mrd_no string, d_o_a string, d_o_d string, source_file string, extracted_at timestamp"
 LINES = "file_name string, line_no long, line string, received_at timestamp"
@@ -93,3 +96,30 @@ def test_stream_over_a_delivered_table_equals_its_batch_job(spark, sf0001, strea
 def test_report_holds_the_model_evaluation(spark, sf0001):
     sheets = {(r["report"], r["sheet"]): r["rows"] for r in jobs.report_bundle_export(spark, sf0001).collect()}
     assert sheets["no_show", "evaluation"] == 2
+
+
+def test_replaced_versions_are_removed_when_readers_are_done(spark, tmp_path, monkeypatch):
+    """A hundred rewrites leave few versions; one that another run wrote stays, and so does a reader's."""
+    path = str(tmp_path / "table")
+    write_table(spark.range(3), path)
+    monkeypatch.setattr(tables, "_own_versions", {})
+    write_table(spark.range(5), path)
+    reading = read_table(spark, path)
+    for n in range(50):
+        write_table(spark.range(n), path)
+    assert len(committed_versions(spark, path)) == 52 and reading.count() == 5
+    monkeypatch.setattr(tables, "KEEP_SECONDS", 0.0)
+    for n in range(50):
+        write_table(spark.range(n), path)
+    assert len(committed_versions(spark, path)) == 2 and read_table(spark, path).count() == 49
+
+
+def test_the_export_follows_a_changed_table(spark, sf0001, tmp_path):
+    for name in ("appointments", "field_catalog"):
+        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path)
+    admissions = spark.read.parquet(f"{sf0001}/admissions.parquet")
+    stays = []
+    for part in (0, 1):
+        admissions.where(F.col("sno") % 2 == part).write.mode("append").parquet(str(tmp_path / "admissions.parquet"))
+        stays.append(jobs.report_bundles(spark, str(tmp_path))["los"]["summary"].agg(F.sum("count")).first()[0])
+    assert stays[0] < stays[1]
