@@ -137,7 +137,7 @@ def group_variants(counts: DataFrame, fewest: int = 5, shortest: int = 6, times:
     per word, as :func:`count_words` gives them; rows without a word or a count are left out.
     """
     words = stored(counts.select("word", "n").where((F.col("n") >= fewest) & (F.char_length("word") >= shortest)), "words")
-    near = near_words(words).select("word", "n_near", *[F.when(F.col("form_n") >= times * F.col("n"), F.col(c)).alias(c) for c in ("form", "form_n")])
+    near = stored(near_words(words).select("word", "n_near", *[F.when(F.col("form_n") >= times * F.col("n"), F.col(c)).alias(c) for c in ("form", "form_n")]), "near-words")
     # Every step doubles how many forms are followed at once. Counts grow from form to form, so chains end.
     roots = stored(near.where("form IS NOT NULL").select("word", F.col("form").alias("root")), "roots")
     while True:
