@@ -6,7 +6,9 @@ copied text are equal as a whole and need one row each. Only where copies begin,
 or differ do passages under one gram differ, and only those have to be compared.
 
 A common phrase can bring one gram very many different passages. Those of such a gram
-are not gathered in one place: each window is a row, and joins find the earlier ones.
+are not gathered in one place. Each of their windows has half of its other tokens before
+or behind the gram, so it can only occur again if the gram does with that half beside
+it. Few do; their windows are a row each, and joins find the earlier ones.
 """
 
 from __future__ import annotations
@@ -79,10 +81,29 @@ def passages(values: np.ndarray, bounds: np.ndarray, window: int, gram: int) ->
 #: Kinds of rows: a passage equal to an earlier one, and the first of its content where others under its gram differ.
 COPY, DIFFERENT = 0, 1
 _ROW = "gram long, content long, key long, start int, count int, known boolean, looped boolean"
+_SIDED = f"{_ROW}, before long, behind long, split int"
+
+
+def _beside_gram(values: np.ndarray, first: np.ndarray, count: np.ndarray, least: np.ndarray, window: int, gram: int) -> list[np.ndarray]:
+    """Prints of the gram with half a window's rest before it, and with the other half behind it.
+
+    The first windows of a passage, as many as the last array says, have all of the former; the
+    others have all of the latter. Passages with several places for their gram have no use for this.
+    """
+    sums = prefix_sums(_BYTE_VALUES[values] if values.dtype == np.uint8 else values)
+    at, open_ = first + count - 1, np.arange(len(first))
+    while len(open_):
+        open_ = open_[(span_prints(sums, at[open_], at[open_] + gram) != least[open_]) & (at[open_] < first[open_] + window - gram)]
+        at[open_] += 1
+    half = (window - gram) // 2
+    split = (at - half - first + 1).clip(0, count)
+    before = span_prints(sums, (at - half).clip(min=0), at + gram)
+    behind = ~span_prints(sums, at, (at + window - half + 1).clip(max=len(values)))
+    return [before.view(np.int64), behind.view(np.int64), split.astype(np.int32)]
 
 
 def _listed(tokens: Tokens, window: int, gram: int, crowded: np.ndarray, inside: bool = False):
-    """All passages of the corpus but those of ``crowded`` grams, or only those if ``inside``.
+    """All passages of the corpus but those of ``crowded`` grams, or only those if ``inside``, with the tokens beside the gram.
 
     Passages already met in the same slice are copies and need no comparison; they are never ``inside``.
     """
@@ -90,7 +111,8 @@ def _listed(tokens: Tokens, window: int, gram: int, crowded: np.ndarray, inside:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch["text"]):
-                found = passages(*tokens(texts), window, gram)
+                values, bounds = tokens(texts)
+                found = passages(values, bounds, window, gram)
                 keys = batch["key"].slice(texts.first_row, len(texts)).to_numpy(zero_copy_only=False)[found.text]
                 order = np.lexsort((found.start, keys))
                 _, first = np.unique((mixed(found.gram) ^ found.content)[order], return_index=True)
@@ -99,7 +121,11 @@ def _listed(tokens: Tokens, window: int, gram: int, crowded: np.ndarray, inside:
                 grams = np.where(known, mixed(keys.view(np.uint64) + found.start.view(np.uint64)), found.gram).view(np.int64)
                 columns = [grams, found.content.view(np.int64), keys, found.start.astype(np.int32), found.count.astype(np.int32), known, found.looped]
                 asked = (np.isin(columns[0], crowded) & ~known) == inside
-                yield pa.RecordBatch.from_arrays([pa.array(c[asked]) for c in columns], ["gram", "content", "key", "start", "count", "known", "looped"])
+                own, names = [c[asked] for c in columns], ["gram", "content", "key", "start", "count", "known", "looped"]
+                if inside:
+                    own += _beside_gram(values, (bounds[found.text] + found.start)[asked], found.count[asked], found.gram[asked], window, gram)
+                    names += ["before", "behind", "split"]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in own], names)
 
     return rows
 
@@ -193,14 +219,24 @@ def _later(rows: DataFrame, first: DataFrame) -> DataFrame:
 
 
 def _crowded_spans(texts: DataFrame, listed: DataFrame, tokens: Tokens, window: int) -> DataFrame:
-    """Repeated spans among the passages of crowded grams: whole copies, then equal windows of the others."""
-    listed = stored(listed.select("gram", "content", "key", "start", "count"), "crowded")
-    first = stored(listed.groupBy("gram", "content").agg(F.min(F.struct("key", "start", "count")).alias("first")), "first")
+    """Repeated spans among the passages of crowded grams: whole copies, then equal windows of passages that differ."""
+    listed = stored(listed.drop("known"), "crowded")
+    place = F.struct("key", "start", "count", "before", "behind", "split", "looped")
+    first = stored(listed.groupBy("gram", "content").agg(F.min(place).alias("first")), "first")
     copies = _later(listed, first).select("key", "start", (F.col("start") + F.col("count") + window - 1).alias("end"))
-    asked = first.select("gram", "first.*").groupBy("key").agg(F.collect_list(F.struct("start", "count", "gram")).alias("asked"))
+
+    # Passages that differ: windows with the same tokens before or behind the gram as those of another passage.
+    sides = first.select("gram", "first.key", F.inline(F.expr("""array(
+        named_struct('beside', first.before, 'start', first.start, 'count', first.split),
+        named_struct('beside', first.behind, 'start', first.start + first.split, 'count', first.count - first.split))"""))).where("count > 0")
+    several = first.where("first.looped").select("gram").distinct()
+    shared = sides.groupBy("gram", "beside").count().where("count > 1").drop("count")
+    single = sides.join(several, "gram", "left_anti").join(shared, ["gram", "beside"], "left_semi")
+    again = sides.join(several, "gram", "left_semi").unionByName(single)
+    asked = again.groupBy("key").agg(F.collect_list(F.struct("start", "count", "gram")).alias("asked"))
     windows = stored(texts.join(asked, "key").mapInArrow(_windows(tokens, window), "gram long, content long, key long, start int"), "windows")
-    again = windows.groupBy("gram", "content").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return copies.union(_later(windows, stored(again, "again")).select("key", "start", (F.col("start") + window).alias("end")))
+    repeated = windows.groupBy("gram", "content").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return copies.union(_later(windows, stored(repeated, "repeated")).select("key", "start", (F.col("start") + window).alias("end")))
 
 
 def repeated_spans(documents: DataFrame, tokens: Tokens, window: int, gram: int, resolve) -> DataFrame:
@@ -212,7 +248,7 @@ def repeated_spans(documents: DataFrame, tokens: Tokens, window: int, gram: int,
     ``gram``, ``key`` and ``start`` with their ``tokens``. Spans may overlap.
     """
     texts = documents.select("key", "text")
-    listed = lambda *grams: texts.mapInArrow(_listed(tokens, window, gram, *grams), _ROW)
+    listed = lambda grams, inside=False: texts.mapInArrow(_listed(tokens, window, gram, grams, inside), _SIDED if inside else _ROW)
     crowded = _crowded(listed(np.empty(0, np.int64)))
     ordered = listed(crowded).repartition("gram").sortWithinPartitions("gram", "key", "start")
     found = stored(ordered.mapInArrow(_compared, "key long, start int, count int, gram long, kind int"), "passages")
