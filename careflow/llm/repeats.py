@@ -81,14 +81,15 @@ def passages(values: np.ndarray, bounds: np.ndarray, window: int, gram: int) ->
 #: Kinds of rows: a passage equal to an earlier one, and the first of its content where others under its gram differ.
 COPY, DIFFERENT = 0, 1
 _ROW = "gram long, content long, key long, start int, count int, known boolean, looped boolean"
-_SIDED = f"{_ROW}, before long, behind long, split int"
+_SIDED = f"{_ROW}, before long, behind long, split int, early long, late long"
 
 
 def _beside_gram(values: np.ndarray, first: np.ndarray, count: np.ndarray, least: np.ndarray, window: int, gram: int) -> list[np.ndarray]:
     """Prints of the gram with half a window's rest before it, and with the other half behind it.
 
-    The first windows of a passage, as many as the last array says, have all of the former; the
-    others have all of the latter. Passages with several places for their gram have no use for this.
+    The first windows of a passage, as many as the next array says, have all of the former; the
+    others have all of the latter. Last come the prints of what these two groups of windows span.
+    Passages with several places for their gram have no use for the former prints.
     """
     sums = prefix_sums(_BYTE_VALUES[values] if values.dtype == np.uint8 else values)
     at, open_ = first + count - 1, np.arange(len(first))
@@ -99,7 +100,9 @@ def _beside_gram(values: np.ndarray, first: np.ndarray, count: np.ndarray, least
     split = (at - half - first + 1).clip(0, count)
     before = span_prints(sums, (at - half).clip(min=0), at + gram)
     behind = ~span_prints(sums, at, (at + window - half + 1).clip(max=len(values)))
-    return [before.view(np.int64), behind.view(np.int64), split.astype(np.int32)]
+    early = span_prints(sums, first, first + split + window - 1)
+    late = ~span_prints(sums, (first + split).clip(max=len(values) - 1), first + count + window - 1)
+    return [before.view(np.int64), behind.view(np.int64), split.astype(np.int32), early.view(np.int64), late.view(np.int64)]
 
 
 def _listed(tokens: Tokens, window: int, gram: int, crowded: np.ndarray, inside: bool = False):
@@ -124,7 +127,7 @@ def _listed(tokens: Tokens, window: int, gram: int, crowded: np.ndarray, inside:
                 own, names = [c[asked] for c in columns], ["gram", "content", "key", "start", "count", "known", "looped"]
                 if inside:
                     own += _beside_gram(values, (bounds[found.text] + found.start)[asked], found.count[asked], found.gram[asked], window, gram)
-                    names += ["before", "behind", "split"]
+                    names += ["before", "behind", "split", "early", "late"]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in own], names)
 
     return rows
@@ -221,19 +224,22 @@ def _later(rows: DataFrame, first: DataFrame) -> DataFrame:
 def _crowded_spans(texts: DataFrame, listed: DataFrame, tokens: Tokens, window: int) -> DataFrame:
     """Repeated spans among the passages of crowded grams: whole copies, then equal windows of passages that differ."""
     listed = stored(listed.drop("known"), "crowded")
-    place = F.struct("key", "start", "count", "before", "behind", "split", "looped")
+    place = F.struct("key", "start", "count", "before", "behind", "split", "early", "late", "looped")
     first = stored(listed.groupBy("gram", "content").agg(F.min(place).alias("first")), "first")
     copies = _later(listed, first).select("key", "start", (F.col("start") + F.col("count") + window - 1).alias("end"))
 
     # Passages that differ: windows with the same tokens before or behind the gram as those of another passage.
     sides = first.select("gram", "first.key", F.inline(F.expr("""array(
-        named_struct('beside', first.before, 'start', first.start, 'count', first.split),
-        named_struct('beside', first.behind, 'start', first.start + first.split, 'count', first.count - first.split))"""))).where("count > 0")
+        named_struct('beside', first.before, 'content', first.early, 'start', first.start, 'count', first.split),
+        named_struct('beside', first.behind, 'content', first.late, 'start', first.start + first.split, 'count', first.count - first.split))"""))).where("count > 0")
     several = first.where("first.looped").select("gram").distinct()
     shared = sides.groupBy("gram", "beside").count().where("count > 1").drop("count")
     single = sides.join(several, "gram", "left_anti").join(shared, ["gram", "beside"], "left_semi")
-    again = sides.join(several, "gram", "left_semi").unionByName(single)
-    asked = again.groupBy("key").agg(F.collect_list(F.struct("start", "count", "gram")).alias("asked"))
+    again = stored(sides.join(several, "gram", "left_semi").unionByName(single).drop("beside"), "sides")
+    different = stored(again.groupBy("gram", "content").agg(F.min(F.struct("key", "start", "count")).alias("first")), "different-sides")
+    copies = copies.union(_later(again, different).select("key", "start", (F.col("start") + F.col("count") + window - 1).alias("end")))
+    # Stored, so that its size is known: texts are only shuffled for it if it is large.
+    asked = stored(different.select("gram", "first.*").groupBy("key").agg(F.collect_list(F.struct("start", "count", "gram")).alias("asked")), "asked")
     windows = stored(texts.join(asked, "key").mapInArrow(_windows(tokens, window), "gram long, content long, key long, start int"), "windows")
     repeated = windows.groupBy("gram", "content").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     return copies.union(_later(windows, stored(repeated, "repeated")).select("key", "start", (F.col("start") + window).alias("end")))
