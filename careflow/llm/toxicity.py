@@ -3,12 +3,13 @@
 Words are read as symbols: insult, threat, target (who is addressed), negation
 and reporting verb. Three small transducers are composed into one: the first
 marks what a negation weakens, the second what is only reported speech, the third
-what is aimed at somebody. Running it over a clause yields weighted matches
+what is aimed at somebody, named before ("you idiot") or after ("kill you"). Running it over a clause yields weighted matches
 instead of single words; a document's matches give its score.
 
 Insults and threats are a short list of starting words, corrected and extended
 from labelled text: a word counts by the number of different neighbourhoods it has
-in toxic and in clean documents, so text copied many times counts once. Stems whose
+in toxic and in clean documents, so text copied many times counts once. A learned
+word that mostly stands right before a target is a threat, any other an insult. Stems whose
 forms are found in toxic documents only are learned too, so that an inflected
 language needs no list of forms.
 """
@@ -31,6 +32,8 @@ from careflow.session import checkpoint_dir
 TRAINING_ROWS = 8_000
 #: Different neighbourhoods in toxic text that a word needs to be learned, and the share of all that must be toxic.
 LEAST_NEIGHBOURHOODS, LEAST_SHARE = 8, 0.6
+#: Words and stems that are learned, at most of each; those with the most neighbourhoods or forms in toxic text come first.
+LEARNED = 5_000
 #: Different forms that a stem needs in toxic text, the share of all its forms that are found only there, and its lengths in bytes.
 LEAST_FORMS, LEAST_FORM_SHARE, STEM_LENGTHS = 8, 0.95, range(3, 9)
 
@@ -62,12 +65,19 @@ def _modifier(opening: int, marked: str) -> Transducer:
 
 
 def _aiming() -> Transducer:
-    """Names each match by its kind, and whether somebody was addressed just before."""
-    rules: Transducer = {(s, symbol): (0, None) for s in (0, 1) for symbol in (GAP, END)}
-    for state in (0, 1):
-        rules |= {(state, x): (state, None) for x in (NEGATION, REPORT)} | {(state, TARGET): (1, None)}
+    """Names each match by its kind, and whether it is aimed at somebody.
+
+    State 1 has seen a target, states 2 and 3 an insult or a threat without one. A target
+    that follows these adds a match of the aimed kind.
+    """
+    states = range(4)
+    rules: Transducer = {(s, symbol): (0, None) for s in states for symbol in (GAP, END)}
+    for state in states:
+        rules |= {(state, x): (state, None) for x in (NEGATION, REPORT)}
         rules |= {(state, x): (state, x) for x in ("weakened", "reported")}
-        rules |= {(state, INSULT): (state, KINDS[state]), (state, THREAT): (state, KINDS[2 + state])}
+        rules[state, TARGET] = (1, {2: "aimed_insult", 3: "aimed_threat"}.get(state))
+        rules[state, INSULT] = (1, "aimed_insult") if state == 1 else (2, "insult")
+        rules[state, THREAT] = (1, "aimed_threat") if state == 1 else (3, "threat")
     return rules
 
 
@@ -153,19 +163,32 @@ class ToxicityModel:
     base: float
 
     def score(self, matches: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.base + np.minimum(matches, 3) @ self.weights)))
+        return 1 / (1 + np.exp(-(self.base + _evidence(matches) @ self.weights)))
 
 
-def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word with the word before it and the one after it, once for each slice of texts."""
-    for batch in batches:
-        for texts in text_slices(batch["text"], lower=True):
-            words = texts.spans(NOT_ALPHANUMERIC)
-            around = np.r_[np.uint64(0), words.prints, np.uint64(0)]
-            near = mixed(around[:-2]) + around[2:]
-            label = batch["label"].slice(texts.first_row, len(texts)).to_numpy(zero_copy_only=False)
-            rows = np.unique(np.stack([words.prints, near, label[words.text_of].astype(np.uint64)], 1), axis=0).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows.T], ["word", "near", "label"])
+def _evidence(matches: np.ndarray) -> np.ndarray:
+    """Every further match of a kind counts, but less than the one before."""
+    return np.log2(1 + matches)
+
+
+def _neighbourhoods(targets: np.ndarray):
+    """Each word with the word before it and the one after it, once for each slice of texts.
+
+    ``onto`` is 1 where one of ``targets`` follows.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch["text"], lower=True):
+                words = texts.spans(NOT_ALPHANUMERIC)
+                around = np.r_[np.uint64(0), words.prints, np.uint64(0)]
+                near = mixed(around[:-2]) + around[2:]
+                label = batch["label"].slice(texts.first_row, len(texts)).to_numpy(zero_copy_only=False)
+                columns = [words.prints, near, label[words.text_of].astype(np.uint64), _among(targets, around[2:]).astype(np.uint64)]
+                found = np.unique(np.stack(columns, 1), axis=0).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in found.T], ["word", "near", "label", "onto"])
+
+    return rows
 
 
 def _word_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,30 +216,33 @@ def _match_rows(lexicon: Lexicon):
 def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Lexicon and weights for ``labels.toxic`` from at most ``rows`` labelled documents.
 
-    Without labels the starting words and weights stand as they are.
+    Of these it learns at most ``LEARNED`` words and as many stems. Without labels the
+    starting words and weights stand as they are.
     """
     checkpoint_dir(documents.sparkSession)
     sample = labelled_sample(documents, labels, "toxic", rows).checkpoint()
     entries = {_word_print(w): symbol for symbol, words in STARTING_WORDS.items() for w in words.split()}
-    seen = sample.mapInArrow(_neighbourhoods, "word long, near long, label long").groupBy("word", "near").agg(F.min("label").alias("label"))
-    counts = seen.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
+    targets = np.array(sorted(k for k, symbol in entries.items() if symbol == TARGET), np.uint64)
+    near = sample.mapInArrow(_neighbourhoods(targets), "word long, near long, label long, onto long")
+    seen = near.groupBy("word", "near").agg(F.min("label").alias("label"), F.max("onto").alias("onto"))
+    counts = seen.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"), F.sum(F.col("label") * F.col("onto")).alias("onto"))
     starting = [int(np.uint64(k).view(np.int64)) for k, s in entries.items() if s in (INSULT, THREAT)]
     telling = (F.col("toxic") >= LEAST_NEIGHBOURHOODS) & (F.col("toxic") >= LEAST_SHARE * F.col("all"))
-    for word, toxic, every in counts.where(telling | F.col("word").isin(starting)).orderBy(F.desc("toxic"), "word").limit(5_000).collect():
+    for word, toxic, every, onto in counts.where(telling | F.col("word").isin(starting)).orderBy(F.desc("toxic"), "word").limit(LEARNED).collect():
         key = int(np.int64(word).view(np.uint64))
         if toxic >= LEAST_SHARE * every:
-            entries.setdefault(key, INSULT)
+            entries.setdefault(key, THREAT if 2 * onto > toxic else INSULT)
         elif every >= LEAST_NEIGHBOURHOODS:
             del entries[key]
     only_toxic = F.sum((F.col("toxic") == F.col("all")).cast("int"))
     forms = sample.mapInArrow(_word_stems, "word long, length int, stem long").distinct().join(counts, "word")
     forms = forms.groupBy("length", "stem").agg(only_toxic.alias("toxic"), F.count("*").alias("all"))
     stems: dict[int, list[int]] = {}
-    for length, stem, *_ in forms.where((F.col("toxic") >= LEAST_FORMS) & (F.col("toxic") >= LEAST_FORM_SHARE * F.col("all"))).orderBy(F.desc("toxic"), "length", "stem").limit(5_000).collect():
+    for length, stem, *_ in forms.where((F.col("toxic") >= LEAST_FORMS) & (F.col("toxic") >= LEAST_FORM_SHARE * F.col("all"))).orderBy(F.desc("toxic"), "length", "stem").limit(LEARNED).collect():
         stems.setdefault(length, []).append(int(np.int64(stem).view(np.uint64)))
     lexicon = Lexicon.of(entries, stems)
     table = sample.mapInArrow(_match_rows(lexicon), ", ".join(f"{c} double" for c in ("label", *KINDS))).toPandas()
-    return ToxicityModel(lexicon, *_fit_weights(np.minimum(table[list(KINDS)].to_numpy(), 3), table["label"].to_numpy()))
+    return ToxicityModel(lexicon, *_fit_weights(_evidence(table[list(KINDS)].to_numpy()), table["label"].to_numpy()))
 
 
 def _fit_weights(x: np.ndarray, y: np.ndarray, hold: float = 2.0, steps: int = 30) -> tuple[np.ndarray, float]:
