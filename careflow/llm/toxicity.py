@@ -11,7 +11,8 @@ from labelled text: a word counts by the number of different neighbourhoods it h
 in toxic and in clean documents, so text copied many times counts once. A learned
 word that mostly stands right before a target is a threat, any other an insult. Stems whose
 forms are found in toxic documents only are learned too, so that an inflected
-language needs no list of forms.
+language needs no list of forms. Where only most forms are, the stem is a hint, with a
+weight of its own.
 """
 
 from __future__ import annotations
@@ -36,8 +37,10 @@ LEAST_NEIGHBOURHOODS, LEAST_SHARE = 8, 0.6
 LEARNED = 5_000
 #: Different forms that a stem needs in toxic text, the share of all its forms that are found only there, and its lengths in bytes.
 LEAST_FORMS, LEAST_FORM_SHARE, STEM_LENGTHS = 8, 0.95, range(3, 9)
+#: The share from which a stem is a hint.
+LEAST_HINT_SHARE = 0.5
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, GAP, END = range(7)
+INSULT, THREAT, HINT, TARGET, NEGATION, REPORT, GAP, END = range(8)
 STARTING_WORDS = {
     INSULT: "idiot idiots stupid moron morons loser losers scum trash pathetic worthless disgusting dumb imbecile",
     THREAT: "kill murder strangle stab",
@@ -49,8 +52,8 @@ STARTING_WORDS = {
 REACH = 4
 
 #: What a clause can yield, with the weight that each kind has before any text is seen.
-KINDS = ("insult", "aimed_insult", "threat", "aimed_threat", "weakened", "reported")
-PRIOR = np.array([3.5, 4.0, 2.0, 4.0, 0.3, 1.0])
+KINDS = ("insult", "aimed_insult", "threat", "aimed_threat", "hint", "weakened", "reported")
+PRIOR = np.array([3.5, 4.0, 2.0, 4.0, 0.5, 0.3, 1.0])
 
 Transducer = dict[tuple[int, object], tuple[int, object]]
 
@@ -58,9 +61,9 @@ Transducer = dict[tuple[int, object], tuple[int, object]]
 def _modifier(opening: int, marked: str) -> Transducer:
     """After ``opening``, insults and threats leave as ``marked`` until a gap or the clause's end."""
     rules: Transducer = {}
-    for symbol in (INSULT, THREAT, TARGET, NEGATION, REPORT, "weakened", "reported"):
+    for symbol in (INSULT, THREAT, HINT, TARGET, NEGATION, REPORT, "weakened", "reported"):
         rules[0, symbol] = (int(symbol == opening), symbol)
-        rules[1, symbol] = (1, marked if symbol in (INSULT, THREAT) else symbol)
+        rules[1, symbol] = (1, marked if symbol in (INSULT, THREAT, HINT) else symbol)
     return rules | {(s, symbol): (0, symbol) for s in (0, 1) for symbol in (GAP, END)}
 
 
@@ -75,6 +78,7 @@ def _aiming() -> Transducer:
     for state in states:
         rules |= {(state, x): (state, None) for x in (NEGATION, REPORT)}
         rules |= {(state, x): (state, x) for x in ("weakened", "reported")}
+        rules[state, HINT] = (state, "hint")
         rules[state, TARGET] = (1, {2: "aimed_insult", 3: "aimed_threat"}.get(state))
         rules[state, INSULT] = (1, "aimed_insult") if state == 1 else (2, "insult")
         rules[state, THREAT] = (1, "aimed_threat") if state == 1 else (3, "threat")
@@ -103,24 +107,24 @@ def _word_print(word: str) -> int:
 
 @dataclass
 class Lexicon:
-    """Fingerprints of words in rising order with their symbols, and of insulting stems by length."""
+    """Fingerprints of words in rising order with their symbols, and of stems by what they stand for and their length."""
 
     prints: np.ndarray
     symbols: np.ndarray
-    stems: dict[int, np.ndarray]
+    stems: dict[tuple[int, int], np.ndarray]
 
     @classmethod
-    def of(cls, entries: dict[int, int], stems: dict[int, list[int]]) -> Lexicon:
+    def of(cls, entries: dict[int, int], stems: dict[tuple[int, int], list[int]]) -> Lexicon:
         keys = sorted(entries)
-        return cls(np.array(keys, np.uint64), np.array([entries[k] for k in keys]), {n: np.array(sorted(x), np.uint64) for n, x in stems.items()})
+        return cls(np.array(keys, np.uint64), np.array([entries[k] for k in keys]), {n: np.array(sorted(x), np.uint64) for n, x in sorted(stems.items())})
 
     def read(self, words: Spans) -> np.ndarray:
         """The symbol of each word, -1 for those that mean nothing here."""
         at = np.searchsorted(self.prints, words.prints).clip(max=len(self.prints) - 1)
         symbols = np.where(self.prints[at] == words.prints, self.symbols[at], -1)
-        for length, known in self.stems.items():
+        for (symbol, length), known in self.stems.items():
             long = np.flatnonzero((words.end - words.start >= length) & (symbols < 0))
-            symbols[long[_among(known, _stems(words, long, length))]] = INSULT
+            symbols[long[_among(known, _stems(words, long, length))]] = symbol
         return symbols
 
 
@@ -140,7 +144,7 @@ def clause_matches(texts: Texts, lexicon: Lexicon) -> np.ndarray:
     symbols = lexicon.read(words)
     marked = np.flatnonzero(symbols >= 0)
     text = np.searchsorted(words.bounds, marked, "right") - 1
-    own = np.isin(text, text[np.isin(symbols[marked], (INSULT, THREAT))])
+    own = np.isin(text, text[np.isin(symbols[marked], (INSULT, THREAT, HINT))])
     marked, text = marked[own], text[own]
     clause = np.searchsorted(np.flatnonzero(_CLAUSE_END[texts.data]), words.start[marked])
     state, last = 0, (-1, -1, -1)
@@ -237,9 +241,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_R
     only_toxic = F.sum((F.col("toxic") == F.col("all")).cast("int"))
     forms = sample.mapInArrow(_word_stems, "word long, length int, stem long").distinct().join(counts, "word")
     forms = forms.groupBy("length", "stem").agg(only_toxic.alias("toxic"), F.count("*").alias("all"))
-    stems: dict[int, list[int]] = {}
-    for length, stem, *_ in forms.where((F.col("toxic") >= LEAST_FORMS) & (F.col("toxic") >= LEAST_FORM_SHARE * F.col("all"))).orderBy(F.desc("toxic"), "length", "stem").limit(LEARNED).collect():
-        stems.setdefault(length, []).append(int(np.int64(stem).view(np.uint64)))
+    stems: dict[tuple[int, int], list[int]] = {}
+    for length, stem, toxic, every in forms.where((F.col("toxic") >= LEAST_FORMS) & (F.col("toxic") >= LEAST_HINT_SHARE * F.col("all"))).orderBy(F.desc("toxic"), "length", "stem").limit(LEARNED).collect():
+        stems.setdefault((INSULT if toxic >= LEAST_FORM_SHARE * every else HINT, length), []).append(int(np.int64(stem).view(np.uint64)))
     lexicon = Lexicon.of(entries, stems)
     table = sample.mapInArrow(_match_rows(lexicon), ", ".join(f"{c} double" for c in ("label", *KINDS))).toPandas()
     return ToxicityModel(lexicon, *_fit_weights(_evidence(table[list(KINDS)].to_numpy()), table["label"].to_numpy()))
