@@ -155,8 +155,12 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _closest(buckets: DataFrame) -> DataFrame:
-    """For every document the smallest key of a bucket that it shares most buckets with."""
-    first = buckets.groupBy("band", "value").agg(F.min("key").alias("first"))
+    """For every document the smallest key of a bucket that it shares most buckets with.
+
+    The smallest keys are stored, as Spark only splits a crowded bucket if no aggregate
+    runs in the stage of the join.
+    """
+    first = stored(buckets.groupBy("band", "value").agg(F.min("key").alias("first")), "bucket-heads")
     shared = buckets.join(first, ["band", "value"]).where("key <> first").groupBy("key", "first").count()
     return shared.groupBy(F.col("key").alias("b")).agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("a")).select("a", "b")
 

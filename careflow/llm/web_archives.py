@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, WriterCommitMessage
 from pyspark.sql.types import StructType
 
+from careflow.llm.stored import stored
+
 #: Compressed bytes after which a task begins another file, and those read by one partition.
 FILE_BYTES = 64 << 20
 _BATCH_BYTES, _BATCH_ROWS = 4 << 20, 5_000
@@ -288,6 +290,8 @@ def page_records(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     pages = pages.withColumns({"payload_digest": F.sha1("payload"), "payload_bytes": F.octet_length("payload").cast("long")})
     large = pages.where(F.col("payload_bytes") >= least_bytes).select("page_id", "payload_digest")
     keepers = large.groupBy("payload_digest").agg(F.max("page_id").alias("keeper"), F.count("*").alias("copies")).where("copies > 1")
+    # Stored, so that the join can split a payload with very many copies.
+    keepers = stored(keepers, "keepers")
     revisits = large.join(keepers, "payload_digest").where(~F.col("page_id").eqNullSafe(F.col("keeper")))
     revisits = revisits.select(F.col("page_id").alias("id"), F.col("payload_digest").alias("digest"), "keeper").distinct()
     same = F.col("page_id").eqNullSafe(F.col("id")) & (F.col("payload_digest") == F.col("digest"))
