@@ -37,29 +37,23 @@ def select_smallest(
     """
     by = list(by)
     quota_col = F.lit(int(quota)) if isinstance(quota, int) else quota
-    h = seeded_hash(id_cols, seed)
-    rows = df.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), 64 - BUCKET_BITS)).withColumn(
-        "_quota", quota_col
+    rows = df.withColumn("_h", seeded_hash(id_cols, seed)).withColumns(
+        {"_bucket": F.shiftright(F.col("_h"), 64 - BUCKET_BITS), "_quota": quota_col}
     )
     counts = rows.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_c"), F.first("_quota").alias("_q"))
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0))).withColumn(
-        "_state",
-        F.when(F.col("_before") + F.col("_c") <= F.col("_q"), F.lit("in"))
-        .when(F.col("_before") >= F.col("_q"), F.lit("out"))
-        .otherwise(F.lit("edge")),
-    )
-    cond = [rows[k].eqNullSafe(offsets[k]) for k in by] + [rows["_bucket"] == offsets["_bucket"]]
-    tagged = rows.join(offsets.select(*by, "_bucket", "_before", "_state"), on=cond, how="inner").select(
-        rows["*"], offsets["_before"], offsets["_state"]
-    )
-    edge = tagged.where(F.col("_state") == "edge")
-    rank_window = Window.partitionBy(*by, "_bucket").orderBy("_h", *id_cols)
-    edge = edge.withColumn(
-        flag, (F.col("_before") + F.row_number().over(rank_window)) <= F.col("_quota")
-    )
-    rest = tagged.where(F.col("_state") != "edge").withColumn(flag, F.col("_state") == "in")
-    return edge.unionByName(rest).drop("_h", "_bucket", "_quota", "_before", "_state")
+    left = F.col("_q") - F.coalesce(F.sum("_c").over(before), F.lit(0))
+    # Per group the first bucket that the quota does not take whole, and how many of its rows it takes.
+    edge = F.min(F.when(F.col("_c") > F.col("_left"), F.struct("_bucket", "_left"))).alias("_edge")
+    edges = counts.withColumn("_left", left).groupBy(*by).agg(edge).withColumnsRenamed({k: f"_by_{i}" for i, k in enumerate(by)})
+    same_group = [F.col(k).eqNullSafe(F.col(f"_by_{i}")) for i, k in enumerate(by)] or [F.lit(True)]
+    # One row per group: sent to all tasks, so that the rows stay where they are.
+    placed = rows.join(F.broadcast(edges), same_group)
+    on_edge = F.coalesce(F.col("_bucket") == F.col("_edge._bucket"), F.lit(False))
+    rank = F.row_number().over(Window.partitionBy(*by, "_bucket").orderBy("_h", *id_cols))
+    ranked = placed.where(on_edge).withColumn(flag, rank <= F.col("_edge._left"))
+    rest = placed.where(~on_edge).withColumn(flag, F.coalesce(F.col("_bucket") < F.col("_edge._bucket"), F.lit(True)))
+    return ranked.unionByName(rest).select(*df.columns, flag)
 
 
 def seeded_sample(df: DataFrame, n: int, id_cols: Sequence[str], seed: int = 42) -> DataFrame:
@@ -94,6 +88,7 @@ def stratified_split(
     quotas = shares.withColumn(
         "_seats", F.col("_floor") + F.when(F.row_number().over(order) <= F.lit(left), 1).otherwise(0)
     ).select(label, "_seats")
-    with_quota = df.join(quotas, on=df[label].eqNullSafe(quotas[label]), how="inner").select(df["*"], quotas["_seats"])
+    quotas = F.broadcast(quotas.withColumnRenamed(label, "_class"))
+    with_quota = df.join(quotas, F.col(label).eqNullSafe(F.col("_class"))).drop("_class")
     flagged = select_smallest(with_quota, id_cols, seed, F.col("_seats"), by=[label], flag="_test")
     return flagged.withColumn("split", F.when(F.col("_test"), "test").otherwise("train")).drop("_test", "_seats")

@@ -54,11 +54,13 @@ def cleaning_benchmark(
     """Runtime and throughput of the core cleaning steps on seeded samples of each size.
 
     Sampling and caching happen outside the timer; each size runs ``repeats``
-    times into Spark's ``noop`` sink and the median time is reported.
+    times into Spark's ``noop`` sink and the median time is reported. The extract is read for
+    the largest sample only: with one seed, each smaller sample is part of it.
     """
     rows = []
+    largest = seeded_sample(raw, max(sizes), ["source_file", "line_no"], seed).cache()
     for n in sizes:
-        sample = seeded_sample(raw, n, ["source_file", "line_no"], seed).cache()
+        sample = seeded_sample(largest, n, ["source_file", "line_no"], seed).cache()
         actual = sample.count()
         times = []
         for _ in range(repeats):
@@ -68,6 +70,7 @@ def cleaning_benchmark(
         sample.unpersist()
         runtime = sorted(times)[len(times) // 2]
         rows.append((int(n), int(actual), float(runtime), float(actual / runtime) if runtime > 0 else None))
+    largest.unpersist()
     return spark.createDataFrame(
         rows, "requested_rows long, rows long, runtime_sec double, throughput_rows_per_sec double"
     )

@@ -138,3 +138,23 @@ def test_auc_many_distinct_scores_matches_brute_force(spark):
     pts = [(0.0, 0.0)] + pts
     area = sum((x1 - x0) * (y0 + y1) / 2 for (x0, y0), (x1, y1) in zip(pts, pts[1:]))
     assert area == pytest.approx(expected, abs=1e-9)
+
+
+def test_sampling_and_splitting_leave_the_rows_where_they_are(spark):
+    """Only small tables may be joined by sending them to all tasks, whatever Spark expects their size to be."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.range(3000).select("id", (F.col("id") % 3 == 0).cast("double").alias("label"))
+        for chosen in (seeded_sample(df, 700, ["id"]), stratified_split(df, "label", ["id"]).where("split = 'test'")):
+            assert "SortMergeJoin" not in chosen._jdf.queryExecution().executedPlan().toString()
+            assert chosen.count() in (700, 750)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_smaller_sample_is_part_of_a_larger_one(spark):
+    df = spark.range(5000).selectExpr("id % 4000 AS id")
+    large = seeded_sample(df, 900, ["id"])
+    ids = lambda sample: sorted(r["id"] for r in sample.collect())
+    assert ids(seeded_sample(large, 300, ["id"])) == ids(seeded_sample(df, 300, ["id"])) and large.count() == 900
