@@ -23,6 +23,8 @@ KEEP_SECONDS = 3600.0
 _own_versions: dict[str, list[list]] = {}
 #: Outer spaces stay, and a missing value is told from empty text.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N"}
+#: Quoted cells may hold line breaks, so a CSV file is read by one task: none has more rows than this.
+CSV_FILE_ROWS = 250_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -68,7 +70,7 @@ def write_table(
     target = f"{path.rstrip('/')}/{VERSIONS}/{version}"
     writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
+        writer = writer.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS)
     for key, value in options.items():
         writer = writer.option(key, value)
     if partition_by:

@@ -75,3 +75,13 @@ def test_table_replace_is_versioned(spark):
     write_table(spark.range(3), path)
     write_table(spark.range(5), path)
     assert read_table(spark, path).count() == 5
+
+
+def test_large_csv_tables_are_written_as_several_files(spark):
+    """Each file is read by one task, as quoted cells may hold line breaks."""
+    path = tempfile.mkdtemp() + "/t"
+    rows = spark.range(0, 600_000, 1, 1).selectExpr("id", "IF(id % 100000 = 0, 'two\\nlines', 'one') AS text")
+    write_table(rows, path, fmt="csv")
+    back = read_table(spark, path, fmt="csv", schema=rows.schema)
+    sizes = [r["count"] for r in back.groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) <= 250_000 and back.where("text = 'two\\nlines'").count() == 6
