@@ -9,7 +9,6 @@ read back, which also cuts the lineage for everything downstream.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from careflow.plans import (
     census_merge, cleaning, double_counts, exports, feed_quarantine, feeds, los, no_show, occupancy, quality, readmission, star,
 )
 from careflow.sources import manifest as manifest_source
-from careflow.session import dataset_root, output_root, prepare
+from careflow.session import dataset_root, materialized, prepare
 
 from careflow.sources.extracts import parse_csv_files, read_extract
 from careflow.sources.tables import read_table, table_exists, write_report, write_table
@@ -39,15 +38,6 @@ def _clean_adm(spark, data_dir) -> DataFrame:
     return cleaning.clean_admissions(_raw(spark, data_dir, "admissions")).table
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """``df`` computed once into the shared output folder, for jobs that read it several
-    times: every branch then scans only the columns it needs instead of repeating
-    the deduplication shuffle, and the lineage is cut."""
-    folder = f"{output_root(df.sparkSession)}/intermediate/{uuid.uuid4().hex}"
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def _conformed(spark, data_dir) -> DataFrame:
     return cleaning.conform_admissions(_clean_adm(spark, data_dir))
 
@@ -173,7 +163,7 @@ def occupancy_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _series(spark, data_dir, by_type: bool = False) -> DataFrame:
     """The daily series (one row per day and type), stored once for jobs that read it repeatedly."""
-    return _materialized(occupancy.occupancy_series(_conformed(spark, data_dir), by_type=by_type))
+    return materialized(occupancy.occupancy_series(_conformed(spark, data_dir), by_type=by_type))
 
 
 def _forecast_report(spark, data_dir, sheet: str, frame: DataFrame) -> DataFrame:
@@ -222,7 +212,7 @@ def los_percentile_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def los_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = _materialized(_valid(spark, data_dir))
+    valid = materialized(_valid(spark, data_dir))
     return los.capped_density(valid, los.cap_value(valid))
 
 
@@ -250,7 +240,7 @@ def dim_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
-    appt = _materialized(_clean_appt(spark, data_dir))
+    appt = materialized(_clean_appt(spark, data_dir))
     return star.fact_appointments(appt, star.dim_department(appt))
 
 
@@ -323,7 +313,7 @@ def raw_star_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_bed_occupancy(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:
-    appt, adm = _clean_appt(spark, data_dir), _materialized(_clean_adm(spark, data_dir))
+    appt, adm = _clean_appt(spark, data_dir), materialized(_clean_adm(spark, data_dir))
     return star.kpi_bed_occupancy(star.fact_daily_census(adm), star.dim_date_dense(appt, adm), period)
 
 
@@ -342,13 +332,13 @@ def kpi_discharge_volume(spark: SparkSession, data_dir: str, period: str = "mont
 
 
 def kpi_no_show_rate(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:
-    appt = _materialized(_clean_appt(spark, data_dir))
-    departments = _materialized(star.dim_department(appt))
+    appt = materialized(_clean_appt(spark, data_dir))
+    departments = materialized(star.dim_department(appt))
     return star.kpi_no_show_rate(star.fact_appointments(appt, departments), departments, period)
 
 
 def patient_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    appt, adm = _materialized(_clean_appt(spark, data_dir)), _materialized(_clean_adm(spark, data_dir))
+    appt, adm = materialized(_clean_appt(spark, data_dir)), materialized(_clean_adm(spark, data_dir))
     departments = star.dim_department(appt)
     return star.patient_activity(
         star.dim_patient(appt, adm), star.fact_appointments(appt, departments), star.fact_admissions(adm)
@@ -372,8 +362,8 @@ def _before_and_after(spark, data_dir) -> tuple[DataFrame, DataFrame, DataFrame,
     """Raw and clean appointments, raw and clean admissions."""
     appointments, admissions = _raw(spark, data_dir, "appointments"), _raw(spark, data_dir, "admissions")
     return (
-        appointments, _materialized(cleaning.clean_appointments(appointments).table),
-        admissions, _materialized(cleaning.clean_admissions(admissions).table),
+        appointments, materialized(cleaning.clean_appointments(appointments).table),
+        admissions, materialized(cleaning.clean_admissions(admissions).table),
     )
 
 
@@ -410,7 +400,7 @@ def field_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_frame(spark, data_dir):
-    return no_show.model_frame(_materialized(_clean_appt(spark, data_dir)))
+    return no_show.model_frame(materialized(_clean_appt(spark, data_dir)))
 
 
 def no_show_cohort_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,7 +466,7 @@ def no_show_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def no_show_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three sheets of the no-show report; one row per sheet with its rows, as read back."""
-    clean = _materialized(_clean_appt(spark, data_dir))
+    clean = materialized(_clean_appt(spark, data_dir))
     frame = no_show.model_frame(clean)
     metrics = no_show.evaluation(_scored(spark, data_dir, frame)).where("scope = 'all'")
     sheets = {
@@ -490,7 +480,7 @@ def no_show_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def no_show_forecast_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missed visits to expect per clinic on the latest 14 days, by a model of the visits before."""
-    return no_show.forecast_by_clinic(_materialized(_clean_appt(spark, data_dir)))
+    return no_show.forecast_by_clinic(materialized(_clean_appt(spark, data_dir)))
 
 
 def no_show_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

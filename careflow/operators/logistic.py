@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careflow.session import checkpoint_dir
+from careflow.session import checkpoint_dir, materialized, sent_if_small
 
 log = logging.getLogger("careflow")
 
@@ -77,7 +77,7 @@ def _level_sums(features: int, beta: np.ndarray):
     """Per level of a batch: how well the model fits, and the sums that a Newton step needs, as rows for Spark to add up.
 
     These are, with r what a row's label has beyond its probability p and w = p(1 - p): the likelihood,
-    r, w, and for all features x and pairs of them, wx, rx and wxx.
+    r, w, and for all features x and pairs of them, wx, rx and wxx. Equal rows come as one, with their number.
     """
     first, second = np.triu_indices(features)
 
@@ -87,12 +87,12 @@ def _level_sums(features: int, beta: np.ndarray):
             code = level.indices.to_numpy()
             order = np.argsort(code, kind="stable")
             begin = np.flatnonzero(np.diff(code[order], prepend=-1))
-            label, effect, *x = (batch[i].to_numpy(zero_copy_only=False)[order] for i in range(1, features + 3))
+            label, rows, effect, *x = (batch[i].to_numpy(zero_copy_only=False)[order] for i in range(1, features + 4))
             x = np.stack(x, axis=1) if x else np.empty((len(order), 0))
             logit = effect + x @ beta
             p = 1 / (1 + np.exp(-logit))
-            r, w = label - p, p * (1 - p)
-            fit = label * logit - np.logaddexp(0, logit)
+            r, w = rows * (label - p), rows * p * (1 - p)
+            fit = rows * (label * logit - np.logaddexp(0, logit))
             terms = np.column_stack([fit, r, w, w[:, None] * x, r[:, None] * x, w[:, None] * x[:, first] * x[:, second]])
             sums = np.add.reduceat(terms, begin) if len(begin) else terms
             effects = effect[begin]
@@ -117,14 +117,19 @@ def fit_logistic(rows: DataFrame, features: list[str], max_iter: int = 50, tol:
     """
     checkpoint_dir(rows.sparkSession)
     n, names = len(features), _sum_names(len(features))
-    rows = rows.select("level", F.col("label").cast("double").alias("label"), *[F.col(f).cast("double").alias(f) for f in features]).checkpoint()
-    odds = (F.sum("label") + 0.5) / (F.count("label") - F.sum("label") + 0.5)
+    rows = rows.select("level", F.col("label").cast("double").alias("label"), *[F.col(f).cast("double").alias(f) for f in features])
+    # Ages, days and yes-or-no features leave far fewer different rows than visits, and every step reads them all.
+    rows = materialized(rows.groupBy("level", "label", *features).agg(F.count("*").cast("double").alias("equal rows")))
+    ones = F.sum(F.col("label") * F.col("equal rows"))
+    odds = (ones + 0.5) / (F.sum("equal rows") - ones + 0.5)
+    begin = rows.groupBy("level").agg(F.log(odds).alias("effect")).checkpoint()
+    levels = begin.count()
     schema = ", ".join(["level string", *(f"{c} double" for c in ["effect", *names])])
 
     def sums(effects: DataFrame, beta: np.ndarray) -> tuple[DataFrame, np.ndarray]:
         """Sums per level; and over all levels the likelihood, the squared steps of the effects
         alone, and gradient and information of the features, less what the effects explain."""
-        placed = rows.join(effects, "level").select("level", "label", "effect", *features)
+        placed = rows.join(sent_if_small(effects, levels), "level").select("level", "label", "equal rows", "effect", *features)
         parts = placed.mapInArrow(_level_sums(n, beta), schema)
         by_level = parts.groupBy("level", "effect").sum(*names).toDF("level", "effect", *names).checkpoint()
         total = by_level.selectExpr(
@@ -134,7 +139,7 @@ def fit_logistic(rows: DataFrame, features: list[str], max_iter: int = 50, tol:
         return by_level, np.array([x or 0.0 for x in total], float)
 
     beta, step = np.zeros(n), 1.0
-    by_level, total = sums(rows.groupBy("level").agg(F.log(odds).alias("effect")), beta)
+    by_level, total = sums(begin, beta)
     for _ in range(max_iter):
         information = np.zeros((n, n))
         information[np.triu_indices(n)] = total[2 + n :]

@@ -20,7 +20,7 @@ from careflow.operators.binary_metrics import exact_auc, roc_points, threshold_m
 from careflow.operators.distribution import shared_bin_histogram
 from careflow.operators.logistic import LogisticFit, fit_logistic, probability
 from careflow.operators.sampling import stratified_split
-from careflow.session import checkpoint_dir
+from careflow.session import checkpoint_dir, sent_if_small
 
 NUMERIC_FEATURES = (
     "waitingdays",
@@ -187,7 +187,7 @@ class NoShowModel:
                 sure = F.when(level_text(column) == name, label).otherwise(sure)
         placed = _with_numeric(rows, self.numeric, self.stats).withColumn("level", level_text(self.large) if self.large else F.lit(""))
         logit = F.coalesce(F.col("effect"), F.lit(average), F.lit(0.0)) + self.fit.linear()
-        scored = placed.join(effects, "level", "left").withColumns({"score": F.coalesce(sure, probability(logit)), "known": known})
+        scored = placed.join(sent_if_small(effects, self.cells.count()), "level", "left").withColumns({"score": F.coalesce(sure, probability(logit)), "known": known})
         return scored.select(*[c for c in rows.columns if not c.startswith(_FEATURE)], "score", "known")
 
 
@@ -237,7 +237,7 @@ def fit_no_show(rows: DataFrame, numeric: list[str], categorical: list[str]) ->
         for c, name in new:
             left = left.where(F.col(c) != name)
     small = {c: sorted(name for name in counts[c] if name != base[c]) for c in others}
-    used = named.join(left.select("level", *others), ["level", *others], "left_semi")
+    used = named.join(sent_if_small(left.select("level", *others), cells.count()), ["level", *others], "left_semi")
     indicators = {_feature(name): (F.col(c) == name).cast("double") for c in others for name in small[c]}
     features = [_feature(c) for c in fitted] + list(indicators)
     design = _with_numeric(used, fitted, stats).withColumns(indicators)

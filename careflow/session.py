@@ -17,10 +17,14 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "spark.careflow.output.dir"
+#: Tables of up to this many rows are sent to all tasks that join them.
+SENT_ROWS = 200_000
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -61,6 +65,23 @@ def output_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/careflow"
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared output folder, for jobs that read it several
+    times: every branch then scans only the columns it needs instead of repeating
+    the deduplication shuffle, and the lineage is cut."""
+    folder = f"{output_root(df.sparkSession)}/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def sent_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, of at most ``rows`` rows, for a join with a large table, which then stays where it is if ``df`` is small.
+
+    Spark takes the result of an aggregate for as large as its input, and would shuffle both sides.
+    """
+    return F.broadcast(df) if rows <= SENT_ROWS else df
+
+
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
     """Output folder for one input data set, so runs on different inputs never mix."""
     name = os.path.basename(os.path.normpath(data_dir)) or "data"
