@@ -446,7 +446,7 @@ def _scored(spark, data_dir, frame: no_show.ModelFrame | None = None) -> DataFra
     frame = frame or _model_frame(spark, data_dir)
     write_table(frame.rows, f"{root}/model/no_show_rows")
     frame.rows = read_table(spark, f"{root}/model/no_show_rows")
-    write_table(no_show.train_test_split(frame), f"{root}/model/no_show_split")
+    write_table(no_show.split_rows(frame), f"{root}/model/no_show_split")
     split = read_table(spark, f"{root}/model/no_show_split")
     write_table(no_show.score_rows(frame, split), f"{root}/model/no_show_scores")
     return read_table(spark, f"{root}/model/no_show_scores")

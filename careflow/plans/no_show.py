@@ -112,10 +112,14 @@ def model_frame(clean: DataFrame) -> ModelFrame:
     return ModelFrame(kept, numeric, categorical, dropped)
 
 
+def split_rows(frame: ModelFrame, test_fraction: float = 0.25, seed: int = 42) -> DataFrame:
+    """The model rows with ``split``: train, or test with exact class-preserving seats."""
+    return stratified_split(frame.rows, "label", list(ID_COLS), test_fraction, seed)
+
+
 def train_test_split(frame: ModelFrame, test_fraction: float = 0.25, seed: int = 42) -> DataFrame:
-    """``patientid, appointmentid, label, split`` with exact class-preserving test seats."""
-    split = stratified_split(frame.rows, "label", list(ID_COLS), test_fraction, seed)
-    return split.select(*ID_COLS, "label", "split")
+    """``patientid, appointmentid, label, split`` of the model rows."""
+    return split_rows(frame, test_fraction, seed).select(*ID_COLS, "label", "split")
 
 
 def numeric_stats(rows: DataFrame, numeric: list[str]) -> dict[str, tuple[float, float]]:
@@ -274,9 +278,15 @@ def coefficient_table(frame: ModelFrame) -> DataFrame:
 
 
 def score_rows(frame: ModelFrame, split: DataFrame) -> DataFrame:
-    """Fit on the train split and score every model row."""
+    """Fit on the train split and score every model row that has its ids.
+
+    ``split`` has ``split`` by id, or beside all columns of the model rows, which saves a join of large tables.
+    """
     checkpoint_dir(frame.rows.sparkSession)
-    rows = frame.rows.join(split.select(*ID_COLS, "split"), on=list(ID_COLS), how="inner")
+    if set(frame.rows.columns) <= set(split.columns):
+        rows = split.dropna(subset=list(ID_COLS))
+    else:
+        rows = frame.rows.join(split.select(*ID_COLS, "split"), on=list(ID_COLS), how="inner")
     model = fit_no_show(rows.where(F.col("split") == "train"), frame.numeric, frame.categorical)
     scored = model.score(rows).select(*ID_COLS, "split", F.col("label").cast("double").alias("label"), "score")
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0).cast("int"))

@@ -147,3 +147,19 @@ def test_rows_that_the_model_cannot_use_are_counted_by_reason(spark):
     frame = no_show.model_frame(spark.createDataFrame(rows, schema))
     assert [r["appointmentid"] for r in frame.rows.orderBy("appointmentid").collect()] == [1, 2]
     assert dict(map(tuple, frame.dropped.collect())) == {"null_label": 1, "all_features_null": 1, "null_numeric_feature": 2}
+
+
+def test_fitting_and_scoring_leave_the_visits_where_they_are(spark):
+    """Only small tables may be joined by sending them to all tasks; equal visits are fitted as one."""
+    rows = [(str(i), i, float(i % 3 == 0), float(i % 4), "F" if i % 2 else "M", f"clinic {i % 5}") for i in range(600)]
+    frame = frame_from(spark, rows, ["age"], ["gender", "neighbourhood"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = no_show.score_rows(frame, no_show.split_rows(frame))
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin LeftOuter" not in plan.split("BroadcastExchange")[0]
+        by_id = {r["appointmentid"]: r["score"] for r in no_show.score_rows(frame, no_show.train_test_split(frame)).collect()}
+        assert {r["appointmentid"]: r["score"] for r in scored.collect()} == pytest.approx(by_id, abs=1e-9)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
