@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careflow.session import checkpoint_dir
+from careflow.session import materialized
 
 
 def score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
@@ -29,9 +29,8 @@ def prefix_before(df: DataFrame, order_col: str, value_cols: list[str], partitio
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from sampling, so the partition assignment is stored once
-    # (a reliable checkpoint) and both the totals and the in-partition sums read it.
-    checkpoint_dir(spark)
-    ranged = df.repartitionByRange(parts, order_col).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    # and both the totals and the in-partition sums read it.
+    ranged = materialized(df.repartitionByRange(parts, order_col).withColumn("_pid", F.spark_partition_id()))
     totals = ranged.groupBy("_pid").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
