@@ -51,7 +51,7 @@ def roc_points(df: DataFrame, label: str, score: str) -> DataFrame:
     """One row per distinct score ``threshold``: ``fpr`` and ``tpr`` of ``score >= threshold``."""
     counts = score_counts(df, label, score)
     cum = prefix_before(counts, "score", ["pos", "neg"])
-    totals = counts.agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N")).first()
+    totals = df.agg(F.count_if(F.col(label) == 1).alias("_P"), F.count_if(F.col(label) != 1).alias("_N")).first()
     p_total, n_total = int(totals["_P"] or 0), int(totals["_N"] or 0)
     fpr = (F.lit(n_total) - F.col("neg_before")) / F.lit(n_total) if n_total else F.lit(None).cast("double")
     tpr = (F.lit(p_total) - F.col("pos_before")) / F.lit(p_total) if p_total else F.lit(None).cast("double")
