@@ -578,15 +578,18 @@ def report_bundles(spark: SparkSession, data_dir: str, refresh: bool = True) ->
     """
     appt, adm = stored_clean_tables(spark, data_dir, refresh)
     raw_appt, raw_adm = _raw(spark, data_dir, "appointments"), _raw(spark, data_dir, "admissions")
-    audit = quality.quality_audit(raw_appt, appt, raw_adm, adm)
+    audit = materialized(quality.quality_audit(raw_appt, appt, raw_adm, adm))
     tables = {"appointments": appt, "admissions": adm}
     frame = no_show.model_frame(appt)
     conformed = cleaning.conform_admissions(adm)
     valid = cleaning.valid_stays(conformed)
-    series = occupancy.occupancy_series(conformed)
+    series = materialized(occupancy.occupancy_series(conformed))
     star_root = f"{dataset_root(spark, data_dir)}/star"
     usable = not refresh and all(table_exists(spark, f"{star_root}/{n}") for n in star.STAR_TABLES)
-    stored_star = {n: read_table(spark, f"{star_root}/{n}") for n in star.STAR_TABLES} if usable else star.build_star(appt, adm)
+    if usable:
+        stored_star = {n: read_table(spark, f"{star_root}/{n}") for n in star.STAR_TABLES}
+    else:
+        stored_star = {n: materialized(frame) for n, frame in star.build_star(appt, adm).items()}
     return {
         "quality": {
             "quality_audit": audit,
