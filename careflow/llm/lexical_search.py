@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from careflow.llm.stored import keyed, stored
 from careflow.llm.text_arrays import NOT_ALPHANUMERIC, text_slices
 
-#: Longest runs of ASCII letters, digits and all characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 #: Length normalisation: documents of the mean length have 100, endless short ones 25.
 LENGTH_SHARE = 75
 OWNERS = 3
@@ -36,6 +34,22 @@ _POSTINGS = "block long, term long, keys array<long>, times array<long>, lengths
 _CARRIED = "bundle long, block long, item long, keys array<long>, scores array<long>"
 
 
+def term_totals(rows: DataFrame) -> tuple[int, int]:
+    """How many texts of ``rows`` have a term, and how many terms all have, repeats included.
+
+    Terms are the longest runs of ASCII letters, digits and all characters beyond ASCII.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch["text"], lower=True):
+                counts = texts.spans(NOT_ALPHANUMERIC).counts
+                yield pa.RecordBatch.from_pydict({"texts": [np.count_nonzero(counts)], "terms": [int(counts.sum())]})
+
+    totals = rows.select("text").mapInArrow(counted, "texts long, terms long")
+    return tuple(totals.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("texts", "terms")]).first())
+
+
 def _postings(rows: DataFrame) -> DataFrame:
     """Which of a block's texts hold a term, how often, and how many terms they have; terms are 64-bit fingerprints."""
 
@@ -95,8 +109,7 @@ def search(documents: DataFrame, items: DataFrame, best: int = 10, owners: int =
     rows are items and documents of their own. Other columns are ignored.
     """
     corpus = keyed(documents.select("doc_id", "text"))
-    n = F.regexp_count("text", F.lit(TERM)).cast("long")
-    number, total = corpus.select(n.alias("n")).where("n > 0").agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    number, total = term_totals(corpus)
 
     # Items are numbered, and so are the bundles that they travel in.
     listed = stored(items.select("item_id", "text").withColumn("key", F.monotonically_increasing_id()), "items")

@@ -57,3 +57,11 @@ def test_odd_tables(spark):
     assert len(got) == 5
     assert lexical_search.search(documents.limit(0), items).collect() == []
     assert lexical_search.search(documents, items.limit(0)).collect() == []
+
+
+def test_terms_are_counted_like_they_are_matched(spark):
+    """Letters of either case, digits and non-ASCII text form terms; texts without one are not counted."""
+    texts = ["Ab9 é-É", "a a a", None, "", " .-\n", "x"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    assert lexical_search.term_totals(rows) == (3, 7)
+    assert lexical_search.term_totals(rows.limit(0)) == (0, 0)
