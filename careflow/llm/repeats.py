@@ -194,7 +194,10 @@ def _crowded(listed: DataFrame) -> np.ndarray:
 
 
 def _windows(tokens: Tokens, window: int):
-    """A row for each window of the passages that are asked for."""
+    """The windows of the passages that are asked for: a row for each that no earlier text or place of its slice holds.
+
+    The others are repeated whatever the rest of the corpus holds. Each run of them is one row without ``content``.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,9 +208,16 @@ def _windows(tokens: Tokens, window: int):
                 start, count, gram = (asked.flatten().field(c).to_numpy() for c in ("start", "count", "gram"))
                 text = np.repeat(np.repeat(np.arange(len(texts)), asked.value_lengths().to_numpy()), count)
                 place = np.arange(len(text)) + np.repeat(start - np.cumsum(count) + count, count)
-                key = batch["key"].slice(texts.first_row, len(texts)).take(pa.array(text))
+                key = batch["key"].slice(texts.first_row, len(texts)).to_numpy(zero_copy_only=False)[text]
                 content = prints[bounds[text] + place].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(gram, count)), pa.array(content), key, pa.array(place.astype(np.int32))], ["gram", "content", "key", "start"])
+                order = np.lexsort((place, key))
+                known = np.ones(len(text), bool)
+                known[order[np.unique(content[order], return_index=True)[1]]] = False
+                joined = known[1:] & known[:-1] & (text[1:] == text[:-1]) & (place[1:] == place[:-1] + 1)
+                first = np.flatnonzero(np.r_[True, ~joined][: len(text)])
+                last = np.r_[first[1:], len(text)][: len(first)] - 1
+                columns = [np.repeat(gram, count)[first], pa.array(content[first], mask=known[first]), key[first], place[first].astype(np.int32), (place[last] + window).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["gram", "content", "key", "start", "end"])
 
     return rows
 
@@ -240,9 +250,11 @@ def _crowded_spans(texts: DataFrame, listed: DataFrame, tokens: Tokens, window:
     copies = copies.union(_later(again, different).select("key", "start", (F.col("start") + F.col("count") + window - 1).alias("end")))
     # Stored, so that its size is known: texts are only shuffled for it if it is large.
     asked = stored(different.select("gram", "first.*").groupBy("key").agg(F.collect_list(F.struct("start", "count", "gram")).alias("asked")), "asked")
-    windows = stored(texts.join(asked, "key").mapInArrow(_windows(tokens, window), "gram long, content long, key long, start int"), "windows")
+    windows = stored(texts.join(asked, "key").mapInArrow(_windows(tokens, window), "gram long, content long, key long, start int, end int"), "windows")
+    copies = copies.union(windows.where("content IS NULL").select("key", "start", "end"))
+    windows = windows.where("content IS NOT NULL")
     repeated = windows.groupBy("gram", "content").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return copies.union(_later(windows, stored(repeated, "repeated")).select("key", "start", (F.col("start") + window).alias("end")))
+    return copies.union(_later(windows, stored(repeated, "repeated")).select("key", "start", "end"))
 
 
 def repeated_spans(documents: DataFrame, tokens: Tokens, window: int, gram: int, resolve) -> DataFrame:

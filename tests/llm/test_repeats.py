@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from careflow.llm import byte_dedup, passage_dedup, repeats
@@ -40,3 +41,14 @@ def test_surroundings_of_common_phrases(spark, monkeypatch, tokens, size, gram):
     for r in repeats.repeated_spans(documents, tokens, size, gram, lambda batches: iter(())).collect():
         got[r["key"]].update(range(r["start"], r["end"]))
     assert got == expected and any(expected.values())
+
+
+def test_a_phrase_said_over_and_over_lists_each_window_once():
+    """Both texts hold nine different windows: the later text and the end of the earlier one are a single run each."""
+    passage = [{"start": 0, "count": 1701, "gram": 5}]
+    asked = pa.array([passage, passage], pa.list_(pa.struct({"start": pa.int32(), "count": pa.int32(), "gram": pa.int64()})))
+    batch = pa.RecordBatch.from_arrays([pa.array([7, 3]), pa.array(["so it is " * 200] * 2), asked], ["key", "text", "asked"])
+    (found,) = repeats._windows(byte_dedup._bytes, 100)(iter([batch]))
+    rows = found.to_pylist()
+    assert [(r["key"], r["start"], r["end"]) for r in rows if r["content"] is None] == [(7, 0, 1800), (3, 9, 1800)]
+    assert [(r["key"], r["start"], r["end"]) for r in rows if r["content"] is not None] == [(3, i, i + 100) for i in range(9)]
