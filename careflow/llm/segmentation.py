@@ -39,38 +39,16 @@ _LEAST_CHANCE = 1e-5
 _NEGLIGIBLE = 80.0
 
 
-class PrintTable:
-    """Finds fingerprints by their own bits; those that share a slot with others are in the next layer."""
-
-    def __init__(self, prints: np.ndarray, bits: int = 19):
-        self.prints, self.bits, self.layers = np.r_[prints, np.uint64(0)], np.uint64(bits), []
-        left = np.arange(len(prints))
-        while len(left):
-            layer = np.full(1 << bits, len(prints), np.int32)
-            slot = self._slot(prints[left], len(self.layers))
-            layer[slot] = left
-            left = left[layer[slot] != left]
-            self.layers.append(layer)
-
-    def _slot(self, prints: np.ndarray, layer: int) -> np.ndarray:
-        return (mixed(prints + np.uint64(layer)) if layer > 2 else prints << np.uint64(20 * layer)) >> (np.uint64(64) - self.bits)
-
-    def find(self, prints: np.ndarray) -> np.ndarray:
-        """The number of each fingerprint, or -1."""
-        out, left = np.full(len(prints), -1, np.int32), np.arange(len(prints))
-        for k, layer in enumerate(self.layers):
-            found = layer[self._slot(prints[left], k)]
-            same = self.prints[found] == prints[left]
-            out[left[same]] = found[same]
-            left = left[~same & (found < len(self.prints) - 1)]
-        return out
-
-
 @dataclass
 class Pieces:
-    """A vocabulary as byte strings: all beginnings of pieces, and the piece that each is, or -1."""
+    """A vocabulary as byte strings: a trie of all beginnings of pieces, and the piece that each is, or -1.
+
+    A beginning is known by its slot, the empty one by 0. The one that is a byte longer has the
+    slot ``base`` + that byte, if ``owner`` of that slot is the shorter one.
+    """
 
-    table: PrintTable
+    base: np.ndarray
+    owner: np.ndarray
     ids: np.ndarray
     weights: np.ndarray
     byte_ids: np.ndarray
@@ -92,11 +70,40 @@ class Pieces:
         weights = np.zeros(model.vocab_size(), np.float64)
         weights[normal] = -np.log(rank + 10.0)
         weights -= np.log(np.exp(weights[normal]).sum())
-        starts = sorted({piece[:n] for piece in known for n in range(1, len(piece) + 1)})
-        data, size = np.frombuffer(b"".join(starts), np.uint8), np.array([len(s) for s in starts])
-        end = np.cumsum(size)
-        prints = span_prints(prefix_sums(_BYTE_VALUES[data]), end - size, end)
-        return cls(PrintTable(prints), np.array([known.get(s, -1) for s in starts], np.int32), weights, byte_ids, max(map(len, known)))
+        return cls(*_trie(known), weights, byte_ids, max(map(len, known)))
+
+
+def _trie(known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``base``, ``owner`` and ``ids`` of :class:`Pieces`; beginnings with many next bytes find room first."""
+    following: dict[bytes, list[int]] = {}
+    for start in sorted({piece[:n] for piece in known for n in range(1, len(piece) + 1)}):
+        following.setdefault(start[:-1], []).append(start[-1])
+    size = 4 * sum(map(len, following.values())) + 256
+    taken, bases, at = bytearray(size + 256), {}, 0
+    taken[0] = 1
+    for start, after in sorted(following.items(), key=lambda item: -len(item[1])):
+        while any(taken[at + byte] for byte in after):
+            at = (at + 1) % size
+        bases[start] = at
+        for byte in after:
+            taken[at + byte] = 1
+    slots = {b"": 0} | {start + bytes([byte]): bases[start] + byte for start, after in following.items() for byte in after}
+    base, owner, ids = np.zeros(len(taken), np.int32), np.full(len(taken), -1, np.int32), np.full(len(taken), -1, np.int32)
+    for start, slot in slots.items():
+        base[slot], ids[slot] = bases.get(start, 0), known.get(start, -1)
+        if start:
+            owner[slot] = slots[start[:-1]]
+    return base, owner, ids
+
+
+def _with(values: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
+    """``values`` with ``more`` behind the first ``used``. Spare room is kept, so that few calls copy all."""
+    end = used + len(more)
+    if end > len(values):
+        values, old = np.empty(end + end // 4, values.dtype), values
+        values[:used] = old[:used]
+    values[used:end] = more
+    return values
 
 
 @dataclass
@@ -105,11 +112,13 @@ class Lattices:
 
     ``begin`` has each place's first edge, ``upto`` the chances of a place's edges up to
     this one, ``others`` the chances of all but this one. Edges rarer than ``_LEAST_CHANCE`` are left out, but only in words that have
-    at least ``samples`` segmentations without them.
+    at least ``samples`` segmentations without them. Arrays have spare room behind the known ``places`` and ``edges``.
     """
 
     pieces: Pieces
     samples: int = SAMPLES
+    places: int = 0
+    edges: int = 0
     prints: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
     entry: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
     begin: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int32))
@@ -119,7 +128,7 @@ class Lattices:
     target: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
     piece: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
 
-    def learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, sums: np.ndarray, prints: np.ndarray) -> None:
+    def learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, prints: np.ndarray) -> None:
         """Adds words of ``data``. Places are numbered so that a word's end comes first; a target of -1 ends it."""
         size = end - start
         word = np.repeat(np.arange(len(size)), size)
@@ -129,30 +138,32 @@ class Lattices:
         by_room = np.argsort(room.astype(np.uint16), kind="stable")
         number = np.empty(len(at), np.int32)
         number[by_room] = np.arange(len(at), dtype=np.int32)
-        alive, found_by_length, edges_of = np.arange(len(at), dtype=np.int32), [], np.zeros(len(at), np.int32)
+        text = np.r_[data[at], np.zeros(self.pieces.longest, np.uint8)]
+        alive, slot, found_by_length, edges_of = np.arange(len(at), dtype=np.int32), np.zeros(len(at), np.int32), [], np.zeros(len(at), np.int32)
         for length in range(1, self.pieces.longest + 1):
-            alive = alive[room[alive] >= length]
-            own = span_prints(sums, at[alive], at[alive] + length)
-            found = self.pieces.table.find(own)
-            begins = found >= 0
-            alive, found = alive[begins], self.pieces.ids[found[begins]]
+            longer = self.pieces.base[slot] + text[alive + (length - 1)]
+            begins = np.flatnonzero((self.pieces.owner[longer] == slot) & (room[alive] >= length))
+            alive, slot = alive[begins], longer[begins]
             if not len(alive):
                 break
-            whole = found >= 0
-            found_by_length.append((length, alive[whole], found[whole]))
-            edges_of[number[alive[whole]]] += 1
-        alone = by_room[edges_of == 0]
-        edges_of[edges_of == 0] = 1
+            found = self.pieces.ids[slot]
+            whole = np.flatnonzero(found >= 0)
+            leaves = alive[whole]
+            found_by_length.append((length, leaves, found[whole]))
+            edges_of[leaves] += 1
+        alone = np.flatnonzero(edges_of == 0)
+        edges_of[alone] = 1
+        edges_of = edges_of[by_room]
         begin = np.r_[0, np.cumsum(edges_of)]
-        free = begin[:-1].copy()
+        free = begin[number]
         piece, weight, target, place = np.empty(begin[-1], np.int32), np.empty(begin[-1]), np.empty(begin[-1], np.int32), np.repeat(np.arange(len(at), dtype=np.int32), edges_of)
+        after = np.r_[number, np.int32(-1)]
         for length, leaves, found in [*found_by_length[::-1], (1, alone, None)]:
-            own = number[leaves]
-            edge = free[own]
-            free[own] += 1
-            piece[edge] = self.pieces.byte_ids[data[at[leaves]]] if found is None else found
+            edge = free[leaves]
+            free[leaves] += 1
+            piece[edge] = self.pieces.byte_ids[text[leaves]] if found is None else found
             weight[edge] = _BYTE_WEIGHT if found is None else self.pieces.weights[found]
-            target[edge] = np.where(room[leaves] == length, -1, number[(leaves + length).clip(max=len(at) - 1)])
+            target[edge] = np.where(room[leaves] == length, -1, after[leaves + length])
         value = np.zeros(len(at) + 1)
         levels = np.searchsorted(room[by_room], np.arange(1, int(room.max(initial=0)) + 2))
         total = np.empty(len(place))
@@ -183,16 +194,16 @@ class Lattices:
         # Beside an edge that is almost certain, the small chances of the others are added up, as one minus its own would be 0.
         rare = np.add.reduceat(np.where(chance > 0.5, 0, chance), begin[:-1])
         others = np.where(chance > 0.5, rare[place], 1 - chance)
-        places, edges = len(self.begin) - 1, len(self.chance)
         order = np.argsort(prints)
         into = np.searchsorted(self.prints, prints[order])
         self.prints = np.insert(self.prints, into, prints[order])
-        self.entry = np.insert(self.entry, into, (number[first] + places)[order])
-        self.begin = np.r_[self.begin, (begin[1:] + edges).astype(np.int32)]
-        self.upto, self.chance = np.r_[self.upto, upto.astype(np.float32)], np.r_[self.chance, chance.astype(np.float32)]
-        self.others = np.r_[self.others, others.astype(np.float32)]
-        self.target = np.r_[self.target, np.where(target < 0, -1, target + places).astype(np.int32)]
-        self.piece = np.r_[self.piece, piece.astype(np.int32)]
+        self.entry = np.insert(self.entry, into, (number[first] + self.places)[order])
+        self.begin = _with(self.begin, self.places + 1, begin[1:] + self.edges)
+        self.upto, self.chance = _with(self.upto, self.edges, upto), _with(self.chance, self.edges, chance)
+        self.others = _with(self.others, self.edges, others)
+        self.target = _with(self.target, self.edges, np.where(target < 0, -1, target + self.places))
+        self.piece = _with(self.piece, self.edges, piece)
+        self.places, self.edges = self.places + len(at), self.edges + len(piece)
 
     def draw(self, place: np.ndarray, random: np.ndarray) -> np.ndarray:
         """An edge from each place, by its chance; ``random`` lies between 0 and 1."""
@@ -214,9 +225,10 @@ def _seeds(keys: np.ndarray, turn: int) -> np.ndarray:
 
 
 def _draw_paths(lattices: Lattices, entry: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A path through each word's lattice: all edges in order, and how many each word has."""
+    """A path from each place to its word's end (-1: there already): all edges in order, and how many each has."""
     size, steps = np.zeros(len(entry), np.int64), []
-    active, place = np.arange(len(entry)), entry
+    active = np.flatnonzero(entry >= 0)
+    place = entry[active]
     while len(active):
         edge = lattices.draw(place, uniform(seeds[active] + np.uint64(len(steps))))
         steps.append((active, edge))
@@ -230,17 +242,54 @@ def _draw_paths(lattices: Lattices, entry: np.ndarray, seeds: np.ndarray) -> tup
     return edges, size
 
 
-def _left_aside(log_chance: np.ndarray, rest: np.ndarray, before: float, top: float, random: np.ndarray) -> np.ndarray:
+def _left_aside(prefix: np.ndarray, rest: np.ndarray, top: np.ndarray, random: np.ndarray) -> np.ndarray:
     """Best perturbed value of what each step left aside: Gumbel draws cut off at ``top``.
 
-    ``log_chance`` ends where later steps could no longer matter in floating point.
+    ``prefix`` is the log chance of all steps before, ``rest`` the chance of what was left aside.
     """
-    prefix = before + np.cumsum(log_chance) - log_chance
     with np.errstate(divide="ignore", over="ignore"):
         place = prefix + np.log(rest)
         return np.where(rest > 0, -np.logaddexp(-top, np.log(-np.log(random)) - place), -np.inf)
 
 
+@dataclass
+class _Branches:
+    """Where the next samples leave earlier ones: ``text`` (its place among the filled ones), the ``prefix`` they share, the
+    ``edge`` taken there, all edges used up there, the chance of the others (``rest``), and the first word behind (``word``)."""
+
+    text: list[int] = field(default_factory=list)
+    prefix: list[np.ndarray] = field(default_factory=list)
+    edge: list[int] = field(default_factory=list)
+    used: list[list[int]] = field(default_factory=list)
+    rest: list[float] = field(default_factory=list)
+    word: list[int] = field(default_factory=list)
+    before: list[float] = field(default_factory=list)
+    top: list[float] = field(default_factory=list)
+
+
+def _next_branches(lattices: Lattices, drawn: list[list], nodes: list[list], noise: np.ndarray) -> _Branches:
+    """The best node of each text that has one, taken out of ``nodes``, and an edge there that no sample has used."""
+    out = _Branches()
+    for i, own in enumerate(nodes):
+        if not own or own[0][0] == -np.inf:
+            continue
+        top, parent, step, without, before = own.pop(0)
+        path = drawn[i][parent][0]
+        place = int(np.searchsorted(lattices.begin[: lattices.places + 1], path[step], "right")) - 1
+        others = np.array([e for e in range(lattices.begin[place], lattices.begin[place + 1]) if e not in without])
+        share = np.cumsum(lattices.chance[others])
+        chosen = int(others[min(int(np.searchsorted(share, noise[i] * share[-1], "right")), len(others) - 1)])
+        out.text.append(i)
+        out.prefix.append(path[:step])
+        out.edge.append(chosen)
+        out.used.append([*without, chosen])
+        out.rest.append(lattices.chance[others[others != chosen]].sum())
+        out.word.append(int(np.count_nonzero(lattices.target[path[:step]] < 0)) + 1)
+        out.before.append(before)
+        out.top.append(top)
+    return out
+
+
 def segment(texts: Texts, keys: np.ndarray, lattices: Lattices, samples: int) -> Iterator[tuple[int, int, np.ndarray, float, float]]:
     """Text number, sample number, piece ids, log chance and inclusion chance of each drawn segmentation."""
     filled = np.flatnonzero(np.diff(texts.offsets))
@@ -257,7 +306,7 @@ def segment(texts: Texts, keys: np.ndarray, lattices: Lattices, samples: int) ->
     end, sums = np.r_[start[1:], len(data)][: len(start)], prefix_sums(_BYTE_VALUES[data])
     prints = span_prints(sums, start, end)
     codes, different = pd.factorize(prints)
-    if len(lattices.chance) > _KNOWN_EDGES:
+    if lattices.edges > _KNOWN_EDGES:
         lattices.__init__(lattices.pieces, lattices.samples)
     new = np.flatnonzero(np.r_[lattices.prints, np.uint64(0)][np.searchsorted(lattices.prints, different)] != different)
     if len(new):
@@ -266,7 +315,7 @@ def segment(texts: Texts, keys: np.ndarray, lattices: Lattices, samples: int) ->
         low, high, names = start[first[new]], end[first[new]], different[new]
         cuts = np.flatnonzero(np.diff(np.cumsum(high - low) // _LEARNED_BYTES)) + 1
         for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(new)]):
-            lattices.learn(data, low[a:b], high[a:b], sums, names[a:b])
+            lattices.learn(data, low[a:b], high[a:b], names[a:b])
     entry = lattices.entry[np.searchsorted(lattices.prints, different)][codes] if len(codes) else np.empty(0, np.int32)
     bounds = np.searchsorted(start, offsets)
     text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
@@ -274,48 +323,55 @@ def segment(texts: Texts, keys: np.ndarray, lattices: Lattices, samples: int) ->
 
     drawn: list[list] = [[] for _ in filled]
     nodes: list[list] = [[] for _ in filled]
-    for turn in range(samples):
+    for turn in range(samples if len(filled) else 0):
         seeds = _seeds(keys, turn)
-        edges, size = _draw_paths(lattices, entry, mixed(seeds[text_of] + within))
-        ends = np.r_[0, np.cumsum(size)]
-        noise = uniform(seeds + np.uint64(1))
-        for i, t in enumerate(filled.tolist()):
-            own = edges[ends[bounds[t]] : ends[bounds[t + 1]]]
-            if turn == 0:
-                top, before, rest_at, rest = -np.log(-np.log(noise[t])), 0.0, 0, None
-                prefix = own[:0]
-            else:
-                if not nodes[i] or nodes[i][0][0] == -np.inf:
-                    continue
-                top, parent, step, without, before = nodes[i].pop(0)
-                path = drawn[i][parent][0]
-                place = int(np.searchsorted(lattices.begin, path[step], "right")) - 1
-                others = np.array([e for e in range(lattices.begin[place], lattices.begin[place + 1]) if e not in without])
-                share = np.cumsum(lattices.chance[others])
-                chosen = others[min(int(np.searchsorted(share, noise[t] * share[-1], "right")), len(others) - 1)]
-                tail, place, k = [chosen], int(lattices.target[chosen]), 0
-                while place >= 0:
-                    k += 1
-                    tail.append(int(lattices.draw(np.array([place]), uniform(seeds[t : t + 1] + np.uint64(k + 1)))[0]))
-                    place = int(lattices.target[tail[-1]])
-                word = int(np.count_nonzero(lattices.target[path[:step]] < 0))
-                own = np.concatenate([np.array(tail), edges[ends[bounds[t] + word + 1] : ends[bounds[t + 1]]]])
-                prefix, rest_at = path[:step], step
-                rest = [*without, chosen]
-            chance = lattices.chance[own]
-            log_chance = np.log(chance)
-            left = lattices.others[own]
-            if rest is not None:
-                left[0] = lattices.chance[others[others != chosen]].sum()
-            sums_before = before + np.cumsum(log_chance, dtype=np.float64) - log_chance
-            n = max(1, int(np.searchsorted(-sums_before, _NEGLIGIBLE - before)))
-            value = _left_aside(log_chance[:n], left[:n], before, top, uniform(seeds[t] + (np.arange(n, dtype=np.uint64) << np.uint64(8)) + np.uint64(3)))
-            total = float(sums_before[-1] + log_chance[-1])
-            drawn[i].append((np.r_[prefix, own], total))
+        noise = uniform(seeds + np.uint64(1))[filled]
+        if turn == 0:
+            branches, active, first_word = None, np.arange(len(filled)), bounds[filled]
+            before, top = np.zeros(len(filled)), -np.log(-np.log(noise))
+        else:
+            branches = _next_branches(lattices, drawn, nodes, noise)
+            if not branches.text:
+                break
+            active = np.array(branches.text)
+            first_word, before, top = bounds[filled[active]] + branches.word, np.array(branches.before), np.array(branches.top)
+        text = filled[active]
+        words = bounds[text + 1] - first_word
+        word = np.repeat(first_word - np.cumsum(words) + words, words) + np.arange(words.sum())
+        own, size = _draw_paths(lattices, entry[word], mixed(seeds[text_of[word]] + within[word]))
+        at = np.r_[0, np.cumsum(size)][np.r_[0, np.cumsum(words)]]
+        if branches:
+            edge = np.array(branches.edge, np.int32)
+            tail, size = _draw_paths(lattices, lattices.target[edge], seeds[text] + np.uint64(2))
+            tail_at = np.r_[0, np.cumsum(size)]
+            own = np.concatenate([part for k in range(len(text)) for part in (edge[k : k + 1], tail[tail_at[k] : tail_at[k + 1]], own[at[k] : at[k + 1]])])
+            at += tail_at + np.arange(len(at))
+        log_chance, left = np.log(lattices.chance[own]), lattices.others[own]
+        if branches:
+            left[at[:-1]] = branches.rest
+        so_far, prefix = log_chance.astype(np.float64), log_chance.copy()
+        cuts = at.tolist()
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            np.add.accumulate(so_far[a:b], out=so_far[a:b])
+            np.add.accumulate(prefix[a:b], out=prefix[a:b])
+        sizes = np.diff(at)
+        so_far += np.repeat(before, sizes)
+        total = so_far[at[1:] - 1].tolist()
+        so_far -= log_chance
+        near = np.flatnonzero(so_far > np.repeat(before - _NEGLIGIBLE, sizes))
+        step_of = np.repeat(np.arange(len(text)), sizes)[near]
+        prefix = before.astype(np.float32)[step_of] + prefix[near] - log_chance[near]
+        random = uniform(seeds[text[step_of]] + ((near - at[step_of]).astype(np.uint64) << np.uint64(8)) + np.uint64(3))
+        values = _left_aside(prefix, left[near], top[step_of], random)
+        ends = np.searchsorted(near, at).tolist()
+        for k, i in enumerate(active.tolist()):
+            value, path = values[ends[k] : ends[k + 1]], own[cuts[k] : cuts[k + 1]]
+            start = len(branches.prefix[k]) if branches else 0
+            drawn[i].append((np.concatenate([branches.prefix[k], path]) if branches else path, total[k]))
             best = np.argpartition(-value, min(samples - turn, len(value) - 1))[: samples - turn]
             for b in best.tolist():
-                without = rest if rest is not None and b == 0 else [int(own[b])]
-                nodes[i].append((float(value[b]), len(drawn[i]) - 1, rest_at + b, without, float(sums_before[b])))
+                used = branches.used[k] if branches and b == 0 else [int(path[b])]
+                nodes[i].append((float(value[b]), len(drawn[i]) - 1, start + b, used, float(so_far[cuts[k] + b])))
             nodes[i].sort(key=lambda n: -n[0])
     for i, t in enumerate(filled.tolist()):
         limit = nodes[i][0][0] if nodes[i] else -np.inf

@@ -47,6 +47,24 @@ def test_decoding_gives_the_texts_back(spark, model_file):
     assert segmentation.decode_segmentations(samples.limit(0), model_file).collect() == []
 
 
+def test_a_further_sample_draws_only_what_follows_its_branch(model_file, monkeypatch):
+    rng, drawn, draw = random.Random(7), [], segmentation._draw_paths
+
+    def counted(*args):
+        found = draw(*args)
+        drawn.append(int(found[1].sum()))
+        return found
+
+    monkeypatch.setattr(segmentation, "_draw_paths", counted)
+    texts = pa.array([" ".join(rng.choices(["some", "words", "of", "plain", "language"], k=300)) for _ in range(40)])
+    lattices, paths = segmentation.Lattices(segmentation.Pieces.load(model_file)), {}
+    for part in text_slices(texts):
+        for text, sample, pieces, _, _ in segmentation.segment(part, np.arange(len(part)), lattices, 2):
+            paths[text, sample] = pieces.tolist()
+    shared = [next(k for k, (a, b) in enumerate(zip(paths[i, 0], paths[i, 1])) if a != b) for i in range(len(texts))]
+    assert sum(drawn) == sum(map(len, paths.values())) - sum(shared) - len(texts)
+
+
 def test_memory_is_bounded_when_all_words_are_new(model_file):
     rng = random.Random(4)
     texts = pa.array([" ".join("".join(rng.choices("abcdefghijklmnop", k=8)) for _ in range(2000)) for _ in range(120)])
